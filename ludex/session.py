@@ -44,22 +44,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir is not None and not spark.conf.get(CHECKPOINT_KEY, None):
-        spark.conf.set(CHECKPOINT_KEY, checkpoint_dir)
+    if checkpoint_dir is not None and not _configured_root(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from the session; a job cannot run without it, because a
     machine-local fallback would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

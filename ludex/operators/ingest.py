@@ -136,7 +136,21 @@ def merge_game_patches(db: Catalog, feed: DataFrame) -> GameIntake:
     hot game's patches map-side.  A patch with any violation changes nothing.
     """
     checked = validate_game_records(patch_records(feed), db)
-    valid = checked.where(_no_violations())
+    merged = apply_patches(db.game, checked.where(_no_violations()))
+    status = checked.select(
+        "record_id",
+        F.when(_no_violations(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
+        "game_id",
+        "violations",
+    )
+    quarantine = checked.where(~_no_violations()).select(
+        "record_id", "batch_id", "game_id", "changed_at", "received_at", "fields", "violations"
+    )
+    return GameIntake(status, merged, quarantine)
+
+
+def apply_patches(games: DataFrame, valid: DataFrame) -> DataFrame:
+    """Overlay valid typed patches on ``games``: per game and column the latest named value wins."""
     order = F.struct("changed_at", "record_id")
     winners = valid.groupBy("game_id").agg(
         *[
@@ -144,7 +158,7 @@ def merge_game_patches(db: Catalog, feed: DataFrame) -> GameIntake:
             for c in S.GAME_FEED_COLUMNS
         ]
     )
-    merged = db.game.join(winners, "game_id", "left").select(
+    return games.join(winners, "game_id", "left").select(
         "game_id",
         *[
             F.when(F.col(f"_w_{c}").isNotNull(), F.col(f"_w_{c}.v").cast(S.GAME.type_of(c)))
@@ -153,16 +167,9 @@ def merge_game_patches(db: Catalog, feed: DataFrame) -> GameIntake:
             for c in S.GAME_FEED_COLUMNS
         ],
     )
-    status = checked.select(
-        "record_id",
-        F.when(_no_violations(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
-        "game_id",
-        "violations",
-    )
-    quarantine = checked.where(~_no_violations()).select(
-        "record_id", "batch_id", "game_id", "changed_at", "received_at", "fields", "violations"
-    )
-    return GameIntake(status, merged, quarantine)
+
+
+PATCH_COLUMNS = ("game_id", "record_id", "changed_at", "fields") + S.GAME_FEED_COLUMNS
 
 
 # ---------------------------------------------------------------- storefront feed

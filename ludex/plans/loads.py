@@ -161,7 +161,7 @@ def append_rows(spark: SparkSession, root: str | None, table: str, batch: DataFr
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = store._fs(spark, path)
+    fs, p = store.hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 

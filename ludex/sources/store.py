@@ -26,7 +26,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -44,7 +44,7 @@ def write_version(root: str, version: str, tables: dict[str, DataFrame]) -> None
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -54,7 +54,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def _read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -91,7 +91,7 @@ def commit_version(
 
 def published_versions(spark: SparkSession, root: str) -> list[str]:
     """Published versions, oldest first."""
-    fs, marker_dir = _fs(spark, os.path.join(root, "published"))
+    fs, marker_dir = hadoop_fs(spark, os.path.join(root, "published"))
     if not fs.exists(marker_dir):
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
@@ -108,7 +108,7 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     if current_version(spark, root) == version:
         return
     sequence = f"{time.time_ns():020d}"
-    fs, marker = _fs(spark, os.path.join(root, "published", f"{sequence}-{version}"))
+    fs, marker = hadoop_fs(spark, os.path.join(root, "published", f"{sequence}-{version}"))
     fs.create(marker, False).close()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.names import fold_key
 from ludex import schema as S
-from ludex.operators import analyses, approx, hierarchy, ingest, lookups, market, monitoring, quality, reports, scoring
+from ludex.operators import analyses, approx, hierarchy, ingest, lookups, market, monitoring, predict, quality, reports, scoring
 from ludex.sources.catalog import Catalog, read_catalog, scan_feed
 
 
@@ -332,3 +332,10 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """New-game records rejected per validation rule."""
     db = _db(spark, root)
     return monitoring.rejection_summary(ingest.validated_new_games(_feed(spark, root, "game_intake"), db))
+
+
+# ------------------------------------------------------------------ prediction
+
+def predict_success(spark: SparkSession, root: str) -> DataFrame:
+    """Hit probability for every game; games with ids divisible by 5 are held out of training."""
+    return predict.predict_success(_db(spark, root), holdout=F.col("game_id") % 5 == 0)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,3 +256,12 @@ def refresh_reports(spark: SparkSession, root: str, out: str | None = None) -> D
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+DEFAULT_UPDATE = {"base_price_usd": Decimal("0.00"), "metacritic_score": 88}
+
+
+def update_where(spark: SparkSession, root: str, title: str | None = None, values: dict | None = None) -> DataFrame:
+    """Reprice and rescore the games matching a title (default: the first game's title)."""
+    games = update_games_by_title(spark, root, title, dict(values or DEFAULT_UPDATE))
+    return games.select("game_id", "title", "base_price_usd", "metacritic_score", "is_free_to_play")

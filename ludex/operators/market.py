@@ -190,7 +190,9 @@ def roi_by_genre(db: Catalog) -> DataFrame:
         ("genre", F.min("name")),
         ("links", F.count(F.lit(1))),
         ("avg_roi", exact_mean("roi", 2)),
-        ("loss_share", (F.count(F.when(F.col("roi") < 0, 1)) / F.count("roi")).cast("double")),
+        ("loss_share", F.when(
+            F.count("roi") > 0, F.count(F.when(F.col("roi") < 0, 1)) / F.count("roi")
+        ).cast("double")),
     ])
 
 

@@ -21,8 +21,15 @@ from ludex.operators import analyses, approx, hierarchy, ingest, lookups, market
 from ludex.sources.catalog import Catalog, read_catalog, scan_feed
 
 
+_CATALOGS: dict[tuple[str, str], Catalog] = {}
+
+
 def _db(spark: SparkSession, root: str) -> Catalog:
-    return read_catalog(spark, root)
+    """The catalogue under ``root``; stored tables are immutable, so readers are reused per session."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _CATALOGS:
+        _CATALOGS[key] = read_catalog(spark, root)
+    return _CATALOGS[key]
 
 
 # ------------------------------------------------------------------ reports

@@ -40,6 +40,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Call-site capture for every Column call costs milliseconds of
+        # driver time per expression; plans here are built from many.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -39,8 +39,17 @@ def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
+_VERIFIED: set[tuple[str, str, str]] = set()
+
+
 def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fail when a declared column is missing or has an incompatible stored type."""
+    """Fail when a declared column is missing or has an incompatible stored type.
+
+    Stored tables are immutable, so each (session, path, schema) is checked once.
+    """
+    memo = (spark.sparkContext.applicationId, path, declared.json())
+    if memo in _VERIFIED:
+        return
     stored = spark.read.parquet(path).schema
     by_name = {f.name: f.dataType for f in stored.fields}
     problems = []
@@ -51,6 +60,7 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
             problems.append(f"{f.name}: stored {by_name[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    _VERIFIED.add(memo)
 
 
 def scan_table(spark: SparkSession, root: str, table: str, verify: bool = True) -> DataFrame:

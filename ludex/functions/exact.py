@@ -160,3 +160,55 @@ def band(c: Column | str, centre: Column, lo: str, hi: str) -> Column:
     lo_bound = centre * F.lit(Decimal(lo))
     hi_bound = centre * F.lit(Decimal(hi))
     return F.coalesce((col >= lo_bound) & (col <= hi_bound), F.lit(False))
+
+
+def partial_aggregate(grouped: GroupedData, keys: Sequence[str], spec: Sequence[tuple[str, Column | Mean]]) -> DataFrame:
+    """First phase of a two-phase aggregation: additive parts only.
+
+    Plain items must be additive (counts, sums); a :class:`Mean` becomes its
+    ``<name>__s`` sum and ``<name>__n`` count.  With numeric keys and
+    numeric buffers this plans as a hash aggregate with map-side combine.
+    """
+    aggs: list[Column] = []
+    for name, item in spec:
+        if isinstance(item, Mean):
+            value = _col(item.col).cast(T.DecimalType(19, item.in_scale))
+            if item.weight is None:
+                aggs += [F.sum(value).alias(f"{name}__s"), F.count(value).alias(f"{name}__n")]
+            else:
+                w = _col(item.weight)
+                aggs += [
+                    F.sum(value * w).alias(f"{name}__s"),
+                    F.sum(F.when(value.isNotNull(), w).otherwise(F.lit(0))).alias(f"{name}__n"),
+                ]
+        else:
+            aggs.append(item.alias(name))
+    out = grouped.agg(*aggs)
+    return out.select(*keys, *[c for c in out.columns if c not in keys])
+
+
+def merge_partials(
+    grouped: GroupedData,
+    keys: Sequence[str],
+    spec: Sequence[tuple[str, Column | Mean]],
+    extra: Sequence[tuple[str, Column]] = (),
+    finish: bool = True,
+) -> DataFrame:
+    """Second phase: sum the parts of :func:`partial_aggregate` and finish exact means.
+
+    ``extra`` aggregates (such as a display name) come first after ``keys``.
+    With ``finish=False`` the mean parts are kept for a further merge.
+    """
+    aggs = [c.alias(n) for n, c in extra]
+    finals = [F.col(n) for n, _ in extra]
+    for name, item in spec:
+        if isinstance(item, Mean):
+            aggs += [F.sum(f"{name}__s").alias(f"{name}__s"), F.sum(f"{name}__n").alias(f"{name}__n")]
+            if finish:
+                finals.append(exact_ratio(F.col(f"{name}__s"), F.col(f"{name}__n"), item.in_scale, item.extra).alias(name))
+            else:
+                finals += [F.col(f"{name}__s"), F.col(f"{name}__n")]
+        else:
+            aggs.append(F.sum(name).alias(name))
+            finals.append(F.col(name))
+    return grouped.agg(*aggs).select(*[F.col(k) for k in keys], *finals)

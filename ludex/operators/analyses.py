@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludex.functions.exact import Mean, aggregate, band, exact_mean, round_ratio
+from ludex.functions.exact import Mean, aggregate, band, exact_mean, merge_partials, partial_aggregate, round_ratio
 from ludex.functions.names import fold_key
-from ludex.operators.reports import genre_links
+from ludex.operators.reports import genre_names, links
 from ludex.sources.catalog import Catalog
 
 _ZERO_DECADE = -100  # bucket of exactly zero, kept apart from (0, 1)
@@ -68,21 +68,17 @@ def genre_opportunity_requests(db: Catalog, requests: DataFrame) -> DataFrame:
     g = db.game.select(
         "game_id", "dev_budget_usd", "team_size_at_launch", "revenue_est_usd", "metacritic_score", "copies_sold_est"
     ).where(F.col("dev_budget_usd").isNotNull() & F.col("team_size_at_launch").isNotNull())
-    rev = F.col("revenue_est_usd").cast(T.DecimalType(19, 0))
-    score = F.col("metacritic_score").cast(T.DecimalType(19, 0))
-    copies = F.col("copies_sold_est").cast(T.DecimalType(19, 0))
-    # One row per (genre group, budget, team) with mergeable partial sums.
+    spec = [
+        ("game_count", F.count(F.lit(1))),
+        ("avg_revenue", exact_mean("revenue_est_usd", 0)),
+        ("avg_score", exact_mean("metacritic_score", 0)),
+        ("avg_copies", exact_mean("copies_sold_est", 0)),
+    ]
+    # One row per (genre, budget, team) with mergeable parts: the band join
+    # sees each distinct combination once, however many games share it.
+    keys = ["genre_id", "dev_budget_usd", "team_size_at_launch"]
     partial = (
-        genre_links(db, primary_only=False)
-        .join(g, "game_id", "inner")
-        .groupBy("name_key", "dev_budget_usd", "team_size_at_launch")
-        .agg(
-            F.min("name").alias("name"),
-            F.count(F.lit(1)).alias("links"),
-            F.sum(rev).alias("rev_sum"), F.count(rev).alias("rev_n"),
-            F.sum(score).alias("score_sum"), F.count(score).alias("score_n"),
-            F.sum(copies).alias("copies_sum"), F.count(copies).alias("copies_n"),
-        )
+        partial_aggregate(links(db, primary_only=False).join(g, "game_id", "inner").groupBy(*keys), keys, spec)
         .withColumn("_bd", decade(F.col("dev_budget_usd")))
         .withColumn("_td", decade(F.col("team_size_at_launch")))
     )
@@ -96,13 +92,11 @@ def genre_opportunity_requests(db: Catalog, requests: DataFrame) -> DataFrame:
     matched = req.join(partial, ["_bd", "_td"], "inner").where(
         band("dev_budget_usd", b, *BUDGET_BAND) & band("team_size_at_launch", t, *TEAM_BAND)
     )
-    return aggregate(matched.groupBy("request_id", "name_key"), ["request_id"], [
-        ("genre", F.min("name")),
-        ("game_count", F.sum("links")),
-        ("avg_revenue", Mean(None, 0, parts=("rev_sum", "rev_n"))),
-        ("avg_score", Mean(None, 0, parts=("score_sum", "score_n"))),
-        ("avg_copies", Mean(None, 0, parts=("copies_sum", "copies_n"))),
-    ])
+    per_genre = merge_partials(matched.groupBy("request_id", "genre_id"), ["request_id", "genre_id"], spec, finish=False)
+    named = per_genre.join(genre_names(db), "genre_id", "inner")
+    return merge_partials(
+        named.groupBy("request_id", "name_key"), ["request_id"], spec, extra=[("genre", F.min("name"))]
+    )
 
 
 def genre_opportunity(db: Catalog, budget: int | None, team_size: int | None) -> DataFrame:

@@ -7,9 +7,10 @@ map side like a sum and never gather a group's values in one place:
   the group, with rank error at most ``n / accuracy``.  With
   ``QUANTILE_ACCURACY = 10_000`` that is 0.01% of the group, well inside a
   1% rank tolerance.
-* ``approx_count_distinct`` (HyperLogLog++) with relative standard
-  deviation ``DISTINCT_RSD = 0.01``; small cardinalities are counted
-  exactly by its sparse representation.
+* HyperLogLog sketches (``hll_sketch_agg``, ``hll_union_agg``) with
+  ``2^HLL_LG_K`` buckets: relative standard error about 0.4%, and small
+  cardinalities are counted exactly by the sketch's list mode.  Sketches
+  of different groups union without revisiting the rows.
 """
 
 from __future__ import annotations
@@ -17,21 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.operators.reports import genre_links
+from ludex.operators.reports import genre_names, links
 from ludex.sources.catalog import Catalog
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+HLL_LG_K = 16
+
+
+def genre_spelling(db: Catalog, rows: DataFrame) -> DataFrame:
+    """``name_key, genre``: each name group's smallest spelling among the genres in ``rows``."""
+    used = rows.groupBy("genre_id").agg(F.count(F.lit(1)).alias("_n"))
+    return used.join(genre_names(db), "genre_id", "inner").groupBy("name_key").agg(F.min("name").alias("genre"))
 
 
 def approx_median_revenue_by_genre(db: Catalog) -> DataFrame:
     """Approximate median revenue per genre name over its distinct games."""
-    links = genre_links(db, primary_only=False).join(
-        db.game.select("game_id", "revenue_est_usd"), "game_id", "inner"
-    )
-    spelling = links.groupBy("name_key").agg(F.min("name").alias("genre"))
+    rows = links(db, primary_only=False).join(db.game.select("game_id", "revenue_est_usd"), "game_id", "inner")
     distinct_games = (
-        links.where(F.col("revenue_est_usd").isNotNull())
+        rows.where(F.col("revenue_est_usd").isNotNull())
+        .join(genre_names(db).select("genre_id", "name_key"), "genre_id", "inner")
         .select("name_key", "game_id", "revenue_est_usd")
         .dropDuplicates(["name_key", "game_id"])
     )
@@ -40,7 +45,8 @@ def approx_median_revenue_by_genre(db: Catalog) -> DataFrame:
         F.percentile_approx("revenue_est_usd", 0.5, QUANTILE_ACCURACY).alias("median_revenue"),
     )
     return (
-        spelling.join(stats, "name_key", "left")
+        genre_spelling(db, rows)
+        .join(stats, "name_key", "left")
         .select(
             "genre",
             F.coalesce("games", F.lit(0).cast("bigint")).alias("games"),
@@ -50,12 +56,22 @@ def approx_median_revenue_by_genre(db: Catalog) -> DataFrame:
 
 
 def approx_distinct_developers_by_genre(db: Catalog) -> DataFrame:
-    """Links per genre name and an estimate of the distinct studios behind them."""
-    links = genre_links(db, primary_only=False).join(db.game.select("game_id", "developer_id"), "game_id", "inner")
-    return links.groupBy("name_key").agg(
-        F.min("name").alias("genre"),
+    """Links per genre name and an estimate of the distinct studios behind them.
+
+    Per genre id, links are counted and studios summarised in an HLL sketch;
+    the sketches of same-named genres are then unioned, so the per-link
+    work is a hash aggregation on a numeric key.
+    """
+    rows = links(db, primary_only=False).join(db.game.select("game_id", "developer_id"), "game_id", "inner")
+    per_genre = rows.groupBy("genre_id").agg(
         F.count(F.lit(1)).alias("links"),
-        F.approx_count_distinct("developer_id", DISTINCT_RSD).alias("developers"),
+        F.hll_sketch_agg("developer_id", HLL_LG_K).alias("sketch"),
+    )
+    named = per_genre.join(genre_names(db), "genre_id", "inner")
+    return named.groupBy("name_key").agg(
+        F.min("name").alias("genre"),
+        F.sum("links").alias("links"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("developers"),
     ).select("genre", "links", "developers")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.exact import Mean, aggregate, exact_mean, roi
-from ludex.operators.reports import dlc_totals, genre_links, genre_names
+from ludex.operators.reports import by_genre_name, dlc_totals, genre_names, links
 from ludex.operators.scoring import classify_tier
 from ludex.sources.catalog import Catalog
 
@@ -185,15 +185,17 @@ def funding_performance(db: Catalog) -> DataFrame:
 def roi_by_genre(db: Catalog) -> DataFrame:
     """Per genre name over every link: mean return on budget and share of loss makers."""
     g = db.game.select("game_id", roi("revenue_est_usd", "dev_budget_usd").alias("roi"))
-    links = genre_links(db, primary_only=False).join(g, "game_id", "inner")
-    return aggregate(links.groupBy("name_key"), [], [
-        ("genre", F.min("name")),
+    rows = links(db, primary_only=False).join(g, "game_id", "inner")
+    merged = by_genre_name(db, rows, [
         ("links", F.count(F.lit(1))),
         ("avg_roi", exact_mean("roi", 2)),
-        ("loss_share", F.when(
-            F.count("roi") > 0, F.count(F.when(F.col("roi") < 0, 1)) / F.count("roi")
-        ).cast("double")),
+        ("losses", F.count(F.when(F.col("roi") < 0, 1))),
+        ("known", F.count("roi")),
     ])
+    return merged.select(
+        "genre", "links", "avg_roi",
+        F.when(F.col("known") > 0, F.col("losses") / F.col("known")).cast("double").alias("loss_share"),
+    )
 
 
 def roi_by_publisher_tier(db: Catalog) -> DataFrame:
@@ -218,17 +220,23 @@ def roi_by_publisher_tier(db: Catalog) -> DataFrame:
 def tier_mix_by_genre(db: Catalog) -> DataFrame:
     """Primary-genre links per genre name and production tier."""
     tiers = classify_tier(db).select("game_id", "tier")
-    links = genre_links(db, primary_only=True).join(tiers, "game_id", "inner")
-    return links.groupBy("name_key", "tier").agg(
-        F.min("name").alias("genre"), F.count(F.lit(1)).alias("links")
-    ).select("genre", "tier", "links")
+    rows = links(db, primary_only=True).join(tiers, "game_id", "inner")
+    return by_genre_name(db, rows, [("links", F.count(F.lit(1)))], keys=("tier",)).select("genre", "tier", "links")
 
 
 def top_games_per_genre(db: Catalog, k: int = 10) -> DataFrame:
     """The k highest-revenue games in each genre name (a game once per group; ties by id)."""
-    links = genre_links(db, primary_only=False)
-    spelling = links.groupBy("name_key").agg(F.min("name").alias("genre"))
+    from ludex.operators.approx import genre_spelling
+
+    rows = links(db, primary_only=False)
     games = db.game.where(F.col("revenue_est_usd").isNotNull()).select("game_id", "title", "revenue_est_usd")
-    distinct_pairs = links.select("name_key", "game_id").distinct().join(games, "game_id", "inner")
+    distinct_pairs = (
+        rows.join(genre_names(db).select("genre_id", "name_key"), "genre_id", "inner")
+        .select("name_key", "game_id")
+        .distinct()
+        .join(games, "game_id", "inner")
+    )
     top = _ranked(distinct_pairs, [F.desc("revenue_est_usd"), F.asc("game_id")], k, partition=["name_key"])
-    return top.join(spelling, "name_key", "inner").select("genre", "rank", "game_id", "title", "revenue_est_usd")
+    return top.join(genre_spelling(db, rows), "name_key", "inner").select(
+        "genre", "rank", "game_id", "title", "revenue_est_usd"
+    )

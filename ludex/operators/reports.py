@@ -9,10 +9,10 @@ combined map-side and never land whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.functions.exact import aggregate, exact_mean
+from ludex.functions.exact import Mean, aggregate, exact_mean, merge_partials, partial_aggregate
 from ludex.functions.names import fold_key
 from ludex.sources.catalog import Catalog
 
@@ -54,12 +54,33 @@ def genre_names(db: Catalog) -> DataFrame:
     return db.genre.select("genre_id", "name", fold_key("name").alias("name_key"))
 
 
+def links(db: Catalog, primary_only: bool) -> DataFrame:
+    """game_genre links (``game_id, genre_id``), optionally primary ones only."""
+    rows = db.game_genre
+    if primary_only:
+        rows = rows.where(F.col("is_primary"))
+    return rows.select("game_id", "genre_id")
+
+
 def genre_links(db: Catalog, primary_only: bool) -> DataFrame:
     """game_genre links to existing genres, with the genre's name and key."""
-    links = db.game_genre
-    if primary_only:
-        links = links.where(F.col("is_primary"))
-    return links.select("game_id", "genre_id").join(genre_names(db), "genre_id", "inner")
+    return links(db, primary_only).join(genre_names(db), "genre_id", "inner")
+
+
+def by_genre_name(
+    db: Catalog, rows: DataFrame, spec: list[tuple[str, Column | Mean]], keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Aggregate link rows per genre *name* (ignoring case and accents, not spaces).
+
+    Rows carry ``genre_id``.  They are hash-aggregated by genre id first (a
+    numeric key, combined map-side), then the few per-genre partials are
+    joined to the names and merged per folded name; ``genre`` is the
+    group's smallest spelling.  Links to missing genres drop out at the
+    name join.
+    """
+    per_genre = partial_aggregate(rows.groupBy(*keys, "genre_id"), [*keys, "genre_id"], spec)
+    named = per_genre.join(genre_names(db), "genre_id", "inner")
+    return merge_partials(named.groupBy(*keys, "name_key"), list(keys), spec, extra=[("genre", F.min("name"))])
 
 
 def genre_performance(db: Catalog) -> DataFrame:
@@ -70,9 +91,8 @@ def genre_performance(db: Catalog) -> DataFrame:
     twice.
     """
     g = db.game.select("game_id", "revenue_est_usd", "metacritic_score", "user_review_pct", "base_price_usd")
-    links = genre_links(db, primary_only=True).join(g, "game_id", "inner")
-    return aggregate(links.groupBy("name_key"), [], [
-        ("genre", F.min("name")),
+    rows = links(db, primary_only=True).join(g, "game_id", "inner")
+    return by_genre_name(db, rows, [
         ("game_count", F.count(F.lit(1))),
         ("avg_revenue", exact_mean("revenue_est_usd", 0)),
         ("avg_score", exact_mean("metacritic_score", 0)),

@@ -68,6 +68,14 @@ class EpochSink:
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(folder))
 
+    def ids_used_before(self, epoch: int) -> int:
+        """Ids handed out by committed micro-batches before ``epoch`` (a running total)."""
+        earlier = [e for e in self.committed() if e < epoch]
+        if not earlier:
+            return 0
+        row = self.spark.read.schema(USED_SCHEMA).parquet(self.part("ids_used", earlier[-1])).first()
+        return int(row["used"]) if row is not None else 0
+
     def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """All committed parts of ``table`` (optionally only epochs before ``before``)."""
         epochs = [e for e in self.committed() if before is None or e < before]
@@ -132,7 +140,12 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("violations", T.ArrayType(T.StringType())),
     ]
 )
-COUNT_SCHEMA = T.StructType([T.StructField("accepted", T.LongType())])
+USED_SCHEMA = T.StructType([T.StructField("used", T.LongType())])
+
+
+def _used_after(accepted: DataFrame, used_before: int) -> DataFrame:
+    """One row: the running total of ids handed out, including this micro-batch."""
+    return accepted.agg((F.count(F.lit(1)) + F.lit(used_before)).cast("bigint").alias("used"))
 
 
 def _patch_schema() -> T.StructType:
@@ -154,7 +167,7 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        used = sink.read("accepted_count", COUNT_SCHEMA, before=epoch).agg(F.sum("accepted")).first()[0] or 0
+        used = sink.ids_used_before(epoch)
         new = ingest.validated_new_games(batch.where(F.col("game_id").isNull()), db)
         accepted = sequence_ids(
             new.where(F.size("violations") == 0).drop("game_id"), ingest.EVENT_ORDER, "game_id", stored_max + used
@@ -180,7 +193,7 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
                 "status": new_status.unionByName(patch_status),
                 "new_games": ingest.game_rows(accepted),
                 "patches": patches.where(F.size("violations") == 0).select(*ingest.PATCH_COLUMNS),
-                "accepted_count": accepted.agg(F.count(F.lit(1)).alias("accepted")),
+                "ids_used": _used_after(accepted, used),
             },
         )
         batch.unpersist()
@@ -310,7 +323,7 @@ def serve_registrations(spark: SparkSession, db: Catalog, feed_dir: str, out: st
     listing_max = max_id(db.listing, "listing_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        used = sink.read("accepted_count", COUNT_SCHEMA, before=epoch).agg(F.sum("accepted")).first()[0] or 0
+        used = sink.ids_used_before(epoch)
         checked = ingest.validated_requests(db, batch).persist()
         start = game_max + used
         accepted = sequence_ids(
@@ -332,7 +345,7 @@ def serve_registrations(spark: SparkSession, db: Catalog, feed_dir: str, out: st
                 "game": games,
                 "game_genre": links,
                 "listing": listings,
-                "accepted_count": accepted.agg(F.count(F.lit(1)).alias("accepted")),
+                "ids_used": _used_after(accepted, used),
             },
         )
         checked.unpersist()

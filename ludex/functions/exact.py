@@ -212,3 +212,27 @@ def merge_partials(
             aggs.append(F.sum(name).alias(name))
             finals.append(F.col(name))
     return grouped.agg(*aggs).select(*[F.col(k) for k in keys], *finals)
+
+
+ROI_FUNCTION = "ludex_roi"
+ROI_FUNCTION_SQL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION {ROI_FUNCTION}(revenue BIGINT, budget BIGINT) RETURNS DECIMAL(10,2)
+RETURN CASE
+  WHEN budget IS NULL OR budget = 0 THEN CAST(0 AS DECIMAL(10,2))
+  WHEN revenue IS NULL THEN CAST(NULL AS DECIMAL(10,2))
+  ELSE CAST(
+    (CASE WHEN (revenue - budget < 0) <> (budget < 0) THEN -1 ELSE 1 END)
+    * ((2 * abs(CAST(revenue AS DECIMAL(38,0)) - budget) * 10000 + abs(budget))
+       - pmod(2 * abs(CAST(revenue AS DECIMAL(38,0)) - budget) * 10000 + abs(budget), 2 * abs(CAST(budget AS DECIMAL(38,0)))))
+    / (2 * abs(CAST(budget AS DECIMAL(38,0)))) * 0.01 AS DECIMAL(10,2))
+END
+"""
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``ludex_roi(revenue, budget)`` and ``ludex_fold_key(text)`` callable from SQL."""
+    from ludex.functions import names
+
+    names.register(spark)
+    if not spark.catalog.functionExists(ROI_FUNCTION):
+        spark.sql(ROI_FUNCTION_SQL)

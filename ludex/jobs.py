@@ -346,3 +346,26 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 def predict_success(spark: SparkSession, root: str) -> DataFrame:
     """Hit probability for every game; games with ids divisible by 5 are held out of training."""
     return predict.predict_success(_db(spark, root), holdout=F.col("game_id") % 5 == 0)
+
+
+def publisher_benchmark(spark: SparkSession, root: str, publisher_name: str | None = None) -> DataFrame:
+    """Publishers with a mean game budget within half to double of a named publisher's.
+
+    Without a name, the publisher with the smallest publisher_id is used.
+    """
+    db = _db(spark, root)
+    if publisher_name is not None:
+        return analyses.publisher_benchmark(db, publisher_name)
+    req = _first_by_id(db.publisher, "publisher_id", "name", "publisher_name").select(
+        F.lit(1).cast("bigint").alias("request_id"), "publisher_name"
+    )
+    return (
+        analyses.peer_benchmark_requests(db, req, "publisher")
+        .orderBy(F.desc_nulls_last("avg_score"), "publisher_id")
+        .select("publisher_name", "total_games", "avg_score", "avg_revenue", "avg_copies", "avg_user_review")
+    )
+
+
+def dlc_attach_rate_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each genre name's games that have add-ons, and add-ons per game."""
+    return market.dlc_attach_rate_by_genre(_db(spark, root))

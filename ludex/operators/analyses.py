@@ -115,9 +115,10 @@ def genre_opportunity(db: Catalog, budget: int | None, team_size: int | None) ->
 PEER_BAND = ("0.5", "2")
 
 
-def developer_stats(db: Catalog) -> DataFrame:
-    """Per developer id with games: name key, budget sums and exact means."""
-    per_dev = aggregate(db.game.groupBy("developer_id"), ["developer_id"], [
+def entity_stats(db: Catalog, entity: str = "developer") -> DataFrame:
+    """Per studio (or publisher) id with games: name key, budget sums and exact means."""
+    key = f"{entity}_id"
+    per = aggregate(db.game.groupBy(key), [key], [
         ("total_games", F.count(F.lit(1))),
         ("budget_sum", F.sum(F.col("dev_budget_usd").cast(T.DecimalType(19, 0)))),
         ("budget_n", F.count("dev_budget_usd")),
@@ -127,21 +128,25 @@ def developer_stats(db: Catalog) -> DataFrame:
         ("avg_copies", exact_mean("copies_sold_est", 0)),
         ("avg_user_review", exact_mean("user_review_pct", 2)),
     ])
-    dev = db.developer.select("developer_id", F.col("name").alias("developer_name"), fold_key("name").alias("name_key"))
-    return per_dev.join(dev, "developer_id", "inner")
+    names = db.table(entity).select(key, F.col("name").alias(f"{entity}_name"), fold_key("name").alias("name_key"))
+    return per.join(names, key, "inner")
 
 
-def developer_benchmark_requests(db: Catalog, requests: DataFrame) -> DataFrame:
-    """Studios with a mean budget within half to double of each requested studio's.
+def developer_stats(db: Catalog) -> DataFrame:
+    return entity_stats(db, "developer")
+
 
-    ``requests`` has ``request_id, developer_name``.  The centre is the mean
-    budget over all games of every studio with that name (ignoring case and
-    accents), rounded half away from zero to a whole number.
+def peer_benchmark_requests(db: Catalog, requests: DataFrame, entity: str) -> DataFrame:
+    """Entities whose mean budget is within half to double of each requested name's centre.
+
+    ``requests`` has ``request_id`` and ``<entity>_name``.  The centre is the
+    mean budget over all games of every entity with that name (ignoring case
+    and accents), rounded half away from zero to a whole number.  Peers are
+    found with a decade-keyed equi-join and an exact band re-check.
     """
-    stats = developer_stats(db)
-    keyed = requests.select("request_id", fold_key("developer_name").alias("name_key")).where(
-        F.col("name_key").isNotNull()
-    )
+    key, label = f"{entity}_id", f"{entity}_name"
+    stats = entity_stats(db, entity)
+    keyed = requests.select("request_id", fold_key(label).alias("name_key")).where(F.col("name_key").isNotNull())
     centres = (
         keyed.join(stats.select("name_key", "budget_sum", "budget_n"), "name_key", "inner")
         .groupBy("request_id")
@@ -156,10 +161,29 @@ def developer_benchmark_requests(db: Catalog, requests: DataFrame) -> DataFrame:
     return (
         req.join(peers, "_d", "inner")
         .where(band("avg_budget", c, lo, hi))
-        .select(
-            "request_id", "developer_id", "developer_name", "total_games",
-            "avg_score", "avg_revenue", "avg_copies", "avg_user_review",
-        )
+        .select("request_id", key, label, "total_games", "avg_score", "avg_revenue", "avg_copies", "avg_user_review")
+    )
+
+
+def developer_benchmark_requests(db: Catalog, requests: DataFrame) -> DataFrame:
+    """Studios with a mean budget within half to double of each requested studio's.
+
+    ``requests`` has ``request_id, developer_name``.
+    """
+    return peer_benchmark_requests(db, requests, "developer")
+
+
+def publisher_benchmark(db: Catalog, publisher_name: str | None) -> DataFrame:
+    """Publishers whose mean game budget is within half to double of a named publisher's.
+
+    Ordered by avg_score descending (NULL last), ties by publisher id.
+    """
+    spark = db.game.sparkSession
+    req = spark.createDataFrame([(1, publisher_name)], "request_id bigint, publisher_name string")
+    return (
+        peer_benchmark_requests(db, req, "publisher")
+        .orderBy(F.desc_nulls_last("avg_score"), "publisher_id")
+        .select("publisher_name", "total_games", "avg_score", "avg_revenue", "avg_copies", "avg_user_review")
     )
 
 

@@ -240,3 +240,34 @@ def top_games_per_genre(db: Catalog, k: int = 10) -> DataFrame:
     return top.join(genre_spelling(db, rows), "name_key", "inner").select(
         "genre", "rank", "game_id", "title", "revenue_est_usd"
     )
+
+
+def dlc_attach_rate_by_genre(db: Catalog) -> DataFrame:
+    """Per genre name over every link: distinct games, games with add-ons, attach rate, add-ons per game.
+
+    Add-ons are counted per game first, so the hot game's add-ons cost one
+    row; a game linked to two genres of one name counts once in that group.
+    """
+    from ludex.operators.approx import genre_spelling
+
+    rows = links(db, primary_only=False)
+    counts = db.dlc.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"))
+    games = (
+        rows.join(genre_names(db).select("genre_id", "name_key"), "genre_id", "inner")
+        .select("name_key", "game_id")
+        .distinct()
+        .join(db.game.select("game_id"), "game_id", "inner")
+        .join(counts, "game_id", "left")
+    )
+    per = aggregate(games.groupBy("name_key"), ["name_key"], [
+        ("games", F.count(F.lit(1))),
+        ("games_with_dlc", F.count("n")),
+        ("avg_dlc_per_game", exact_mean(F.coalesce(F.col("n"), F.lit(0)), 0)),
+    ])
+    return per.join(genre_spelling(db, rows), "name_key", "inner").select(
+        "genre",
+        "games",
+        "games_with_dlc",
+        (F.col("games_with_dlc") / F.col("games")).cast("double").alias("attach_rate"),
+        "avg_dlc_per_game",
+    )

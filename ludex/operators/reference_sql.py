@@ -207,3 +207,19 @@ SELECT batch_id, count(*) AS records, CAST(sum(copies) - count(*) AS BIGINT) AS
        max(delay) AS max_delay_seconds
 FROM r GROUP BY batch_id
 """
+
+DLC_ATTACH_RATE_BY_GENRE = f"""
+WITH pairs AS (
+  SELECT DISTINCT {_fold('gr.name')} AS k, gg.game_id
+  FROM game_genre gg JOIN genre gr ON gg.genre_id = gr.genre_id JOIN game g ON gg.game_id = g.game_id
+), counts AS (SELECT game_id, count(*) AS n FROM dlc GROUP BY game_id),
+spelling AS (
+  SELECT {_fold('gr.name')} AS k, min(gr.name) AS genre
+  FROM genre gr WHERE gr.genre_id IN (SELECT genre_id FROM game_genre) GROUP BY 1
+)
+SELECT s.genre, count(*) AS games, count(c.n) AS games_with_dlc,
+       CAST(count(c.n) AS DOUBLE) / count(*) AS attach_rate,
+       {_mean_int('coalesce(c.n, 0)')} AS avg_dlc_per_game
+FROM pairs p LEFT JOIN counts c ON p.game_id = c.game_id JOIN spelling s ON p.k = s.k
+GROUP BY s.genre
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex import schema as S
+from ludex.functions.exact import register_sql_functions
 from ludex.operators import ingest, reports, scoring
 from ludex.session import checkpoint_root
 from ludex.sources import store
@@ -212,6 +213,7 @@ def audit_table(db: Catalog, table: str) -> DataFrame:
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Read the nine tables with their schemas, publish them as views, audit their rules."""
     db = read_catalog(spark, root)
+    register_sql_functions(spark)
     for name, df in db.items():
         df.createOrReplaceTempView(name)
     audits = [audit_table(db, t) for t in S.CATALOG_TABLES]
@@ -222,8 +224,13 @@ def load_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the six reports as temporary views (replacing earlier ones) with row counts."""
+    """Register the six reports as temporary views (replacing earlier ones) with row counts.
+
+    The SQL functions ``ludex_roi`` and ``ludex_fold_key`` are registered too,
+    so SQL users can query the views with the library's semantics.
+    """
     db = read_catalog(spark, root)
+    register_sql_functions(spark)
     counts = []
     for name, report in reports.REPORTS.items():
         report(db).createOrReplaceTempView(name)

@@ -130,3 +130,21 @@ def test_decade_is_exact_on_powers_of_ten(spark):
     df = spark.createDataFrame([(v,) for v in [0, 1, 9, 10, 99, 100, 999, 1000, 10**12]], "x bigint")
     got = [r.d for r in df.select(analyses.decade(F.col("x")).alias("d")).collect()]
     assert got == [-100, 0, 0, 1, 1, 2, 2, 3, 12]
+
+
+def test_publisher_benchmark_brute_force(db_small):
+    pub = db_small.publisher.toPandas()
+    game = db_small.game.toPandas()
+    name = pub.sort_values("publisher_id").iloc[0]["name"]
+    ids = set(pub[pub["name"].map(fold_text) == fold_text(name)].publisher_id)
+    budgets = [int(b) for b in game[game.publisher_id.isin(ids)].dev_budget_usd if not pd.isna(b)]
+    centre = half_away(Fraction(sum(budgets), len(budgets)), 0)
+    expected = set()
+    for pid, grp in game.groupby("publisher_id"):
+        if pid not in set(pub.publisher_id):
+            continue
+        m = mean(list(grp.dev_budget_usd), 4)
+        if m is not None and centre * Decimal("0.5") <= m <= centre * 2:
+            expected.add((pub[pub.publisher_id == pid]["name"].iloc[0], len(grp), mean(list(grp.metacritic_score), 4)))
+    got = {(r.publisher_name, r.total_games, r.avg_score) for r in analyses.publisher_benchmark(db_small, name).collect()}
+    assert got == expected

@@ -87,3 +87,18 @@ def test_ladder_at_and_below_each_threshold(spark, steps):
     for value in values:
         expected = next((p for t, p in steps if value is not None and value >= t), 0)
         assert got[value] == expected
+
+
+def test_sql_roi_function_matches_column_roi(spark, db_small):
+    from ludex.functions.exact import register_sql_functions
+
+    register_sql_functions(spark)
+    db_small.game.createOrReplaceTempView("roi_probe_game")
+    via_sql = spark.sql("SELECT game_id, ludex_roi(revenue_est_usd, dev_budget_usd) AS roi FROM roi_probe_game")
+    via_col = db_small.game.select("game_id", roi("revenue_est_usd", "dev_budget_usd").alias("roi"))
+    assert sorted(via_sql.collect()) == sorted(via_col.collect())
+    cases = spark.createDataFrame([(1, 3), (-5, -10), (1, -3), (None, 0), (None, 4), (7, None)], "r bigint, b bigint")
+    cases.createOrReplaceTempView("roi_cases")
+    a = spark.sql("SELECT r, b, ludex_roi(r, b) AS v FROM roi_cases").collect()
+    b = cases.select("r", "b", roi("r", "b").alias("v")).collect()
+    assert sorted(a, key=repr) == sorted(b, key=repr)

@@ -27,6 +27,7 @@ CASES = {
     "namesake_studios": (jobs.namesake_studios, R.NAMESAKE_STUDIOS),
     "roi_by_publisher_tier": (jobs.roi_by_publisher_tier, R.ROI_BY_PUBLISHER_TIER),
     "intake_batch_summary": (jobs.intake_batch_summary, R.INTAKE_BATCH_SUMMARY),
+    "dlc_attach_rate_by_genre": (jobs.dlc_attach_rate_by_genre, R.DLC_ATTACH_RATE_BY_GENRE),
 }
 
 

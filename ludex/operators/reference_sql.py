@@ -223,3 +223,114 @@ SELECT s.genre, count(*) AS games, count(c.n) AS games_with_dlc,
 FROM pairs p LEFT JOIN counts c ON p.game_id = c.game_id JOIN spelling s ON p.k = s.k
 GROUP BY s.genre
 """
+
+ENGINE_ADOPTION_BY_YEAR = """
+WITH per AS (
+  SELECT g.engine_id, CAST(year(g.release_date) AS INTEGER) AS release_year, e.name AS engine_name, count(*) AS games
+  FROM game g JOIN game_engine e ON g.engine_id = e.engine_id
+  WHERE g.release_date IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT engine_id, release_year, engine_name, games,
+       CAST(games AS DOUBLE) / sum(games) OVER (PARTITION BY release_year) AS share
+FROM per
+"""
+
+PUBLISHER_TIER_MARKET_SHARE = """
+WITH per AS (
+  SELECT CAST(year(g.release_date) AS INTEGER) AS release_year, p.tier, count(*) AS games,
+         CAST(sum(g.revenue_est_usd) AS BIGINT) AS revenue
+  FROM game g JOIN publisher p ON g.publisher_id = p.publisher_id
+  WHERE g.release_date IS NOT NULL AND g.revenue_est_usd IS NOT NULL GROUP BY 1, 2
+)
+SELECT release_year, tier, games, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY release_year) = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / sum(revenue) OVER (PARTITION BY release_year) END AS revenue_share
+FROM per
+"""
+
+DLC_RELEASE_LAG = f"""
+WITH lags AS (
+  SELECT d.dlc_type, CAST(d.release_date - g.release_date AS BIGINT) AS lag
+  FROM dlc d JOIN game g ON d.game_id = g.game_id
+  WHERE d.release_date IS NOT NULL AND g.release_date IS NOT NULL
+)
+SELECT dlc_type, count(*) AS addons, {_mean_int('lag')} AS avg_lag_days,
+       CAST(min(lag) AS INTEGER) AS min_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY dlc_type
+"""
+
+DEVELOPER_PORTFOLIO = f"""
+WITH tiers AS ({CLASSIFY_TIER})
+SELECT g.developer_id, d.name, count(*) AS games, count(*) FILTER (WHERE t.tier = 'AAA') AS aaa_games,
+       {_mean_int('g.metacritic_score')} AS avg_score, CAST(sum(g.revenue_est_usd) AS BIGINT) AS total_revenue,
+       min(g.release_date) AS first_release, max(g.release_date) AS last_release
+FROM game g JOIN developer d ON g.developer_id = d.developer_id JOIN tiers t ON g.game_id = t.game_id
+GROUP BY g.developer_id, d.name
+"""
+
+PLATFORM_CATALOG_STATS = f"""
+WITH l AS (
+  SELECT l.*, g.base_price_usd,
+         l.price_usd IS NOT NULL AND g.base_price_usd IS NOT NULL AND l.price_usd <> g.base_price_usd AS differs
+  FROM listing l JOIN game g ON l.game_id = g.game_id
+)
+SELECT p.platform_id, p.name, count(*) AS listings,
+       count(*) FILTER (WHERE l.is_exclusive) AS exclusives,
+       count(*) FILTER (WHERE l.subscription_included) AS subscription_listings,
+       count(*) FILTER (WHERE l.differs) AS priced_differently,
+       {_mean_cents('CASE WHEN l.differs THEN l.price_usd - l.base_price_usd END')} AS avg_gap
+FROM l JOIN platform p ON l.platform_id = p.platform_id
+GROUP BY p.platform_id, p.name
+"""
+
+FUNDING_PERFORMANCE = f"""
+WITH r AS (SELECT *, {_ROI} AS roi FROM game)
+SELECT funding_source, count(*) AS games, {_mean_int('dev_budget_usd')} AS avg_budget,
+       {_mean_int('revenue_est_usd')} AS avg_revenue, {_mean_cents('roi')} AS avg_roi
+FROM r GROUP BY funding_source
+"""
+
+ROI_BY_GENRE = f"""
+WITH r AS (SELECT game_id, {_ROI} AS roi FROM game)
+SELECT min(gr.name) AS genre, count(*) AS links, {_mean_cents('r.roi')} AS avg_roi,
+       CASE WHEN count(r.roi) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE r.roi < 0) AS DOUBLE) / count(r.roi) END AS loss_share
+FROM game_genre gg JOIN genre gr ON gg.genre_id = gr.genre_id JOIN r ON gg.game_id = r.game_id
+GROUP BY {_fold('gr.name')}
+"""
+
+TIER_MIX_BY_GENRE = f"""
+WITH tiers AS ({CLASSIFY_TIER})
+SELECT min(gr.name) AS genre, t.tier, count(*) AS links
+FROM game_genre gg JOIN genre gr ON gg.genre_id = gr.genre_id JOIN tiers t ON gg.game_id = t.game_id
+WHERE gg.is_primary
+GROUP BY {_fold('gr.name')}, t.tier
+"""
+
+TOP_GAMES_PER_GENRE = f"""
+WITH spelling AS (
+  SELECT {_fold('gr.name')} AS k, min(gr.name) AS genre
+  FROM game_genre gg JOIN genre gr ON gg.genre_id = gr.genre_id GROUP BY 1
+), pairs AS (
+  SELECT DISTINCT {_fold('gr.name')} AS k, gg.game_id
+  FROM game_genre gg JOIN genre gr ON gg.genre_id = gr.genre_id
+), ranked AS (
+  SELECT p.k, g.game_id, g.title, g.revenue_est_usd,
+         row_number() OVER (PARTITION BY p.k ORDER BY g.revenue_est_usd DESC, g.game_id) AS rank
+  FROM pairs p JOIN game g ON p.game_id = g.game_id WHERE g.revenue_est_usd IS NOT NULL
+)
+SELECT s.genre, CAST(r.rank AS INTEGER) AS rank, r.game_id, r.title, r.revenue_est_usd
+FROM ranked r JOIN spelling s ON r.k = s.k WHERE r.rank <= 10
+"""
+
+PROPAGATE_SUBSCRIPTION = """
+SELECT g.game_id,
+       CASE WHEN EXISTS (SELECT 1 FROM listing l WHERE l.game_id = g.game_id AND l.subscription_included)
+            THEN TRUE ELSE g.on_subscription_day1 END AS on_subscription_day1
+FROM game g
+"""
+
+CHECK_SCORE_RANGE = """
+SELECT DISTINCT record_id, metacritic_score, 'Metacritic score must be between 0 and 100' AS message
+FROM game_intake WHERE metacritic_score IS NOT NULL AND (metacritic_score < 0 OR metacritic_score > 100)
+"""

@@ -28,6 +28,17 @@ CASES = {
     "roi_by_publisher_tier": (jobs.roi_by_publisher_tier, R.ROI_BY_PUBLISHER_TIER),
     "intake_batch_summary": (jobs.intake_batch_summary, R.INTAKE_BATCH_SUMMARY),
     "dlc_attach_rate_by_genre": (jobs.dlc_attach_rate_by_genre, R.DLC_ATTACH_RATE_BY_GENRE),
+    "engine_adoption_by_year": (jobs.engine_adoption_by_year, R.ENGINE_ADOPTION_BY_YEAR),
+    "publisher_tier_market_share": (jobs.publisher_tier_market_share, R.PUBLISHER_TIER_MARKET_SHARE),
+    "dlc_release_lag": (jobs.dlc_release_lag, R.DLC_RELEASE_LAG),
+    "developer_portfolio": (jobs.developer_portfolio, R.DEVELOPER_PORTFOLIO),
+    "platform_catalog_stats": (jobs.platform_catalog_stats, R.PLATFORM_CATALOG_STATS),
+    "funding_performance": (jobs.funding_performance, R.FUNDING_PERFORMANCE),
+    "roi_by_genre": (jobs.roi_by_genre, R.ROI_BY_GENRE),
+    "tier_mix_by_genre": (jobs.tier_mix_by_genre, R.TIER_MIX_BY_GENRE),
+    "top_games_per_genre": (jobs.top_games_per_genre, R.TOP_GAMES_PER_GENRE),
+    "propagate_subscription": (jobs.propagate_subscription, R.PROPAGATE_SUBSCRIPTION),
+    "check_score_range": (jobs.check_score_range, R.CHECK_SCORE_RANGE),
 }
 
 

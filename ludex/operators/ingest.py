@@ -26,6 +26,7 @@ from ludex.operators.ids import max_id, sequence_ids
 from ludex.operators.quality import (
     conform_listing_records,
     distinct_records,
+    existing_keys,
     fill_defaults,
     first_in_pair,
     given,
@@ -194,7 +195,7 @@ def validated_listing_records(feed: DataFrame, db: Catalog) -> DataFrame:
     )
     recs = recs.withColumn("_others", others)
     first_valid = first_in_pair(recs, F.size("_others") == 0)
-    stored = db.listing.select("game_id", "platform_id").distinct().withColumn("_stored", F.lit(True))
+    stored = existing_keys(recs, ["game_id", "platform_id"], db.listing).withColumn("_stored", F.lit(True))
     keyed = F.col("game_id").isNotNull() & F.col("platform_id").isNotNull()
     dup = keyed & (F.col("_stored").isNotNull() | (F.struct("changed_at", "record_id") > F.col("_first")))
     return (
@@ -279,7 +280,7 @@ def validated_requests(db: Catalog, requests: DataFrame) -> DataFrame:
         ("genre_id", db.genre),
         ("platform_id", db.platform),
     ):
-        keys = parent.select(F.col(column)).distinct().withColumn(f"_k_{column}", F.lit(True))
+        keys = existing_keys(recs, [column], parent).withColumn(f"_k_{column}", F.lit(True))
         recs = recs.join(keys, column, "left")
         unknown.append(F.col(column).isNotNull() & F.col(f"_k_{column}").isNull())
     required = F.lit(False)

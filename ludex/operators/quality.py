@@ -175,10 +175,39 @@ def check_required(records: DataFrame) -> DataFrame:
     )
 
 
+def existing_keys(df: DataFrame, columns: list[str], parent: DataFrame, parent_columns: list[str] | None = None) -> DataFrame:
+    """The distinct non-NULL key values of ``df`` that also occur in ``parent``.
+
+    The records' distinct keys are inner-joined with the parent's key
+    column(s), so Spark may broadcast whichever side is small (a
+    micro-batch's ids against a large table, or a small dimension against a
+    large feed); the parent is never de-duplicated or shuffled as a whole
+    just to test membership.
+    """
+    parent_columns = parent_columns or columns
+    probe = df.select(*columns).where(F.lit(True) if not columns else _all_not_null(columns)).distinct()
+    stored = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_columns, columns)])
+    return probe.join(stored, columns, "inner").distinct()
+
+
+def _all_not_null(columns: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _flag_unknown(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Left-join a distinct key set and mark non-NULL values that have no match."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct().withColumn(flag, F.lit(True))
-    return df.join(keys, column, "left").withColumn(
+    """Mark non-NULL values of ``column`` that match no ``parent_key`` in ``parent``.
+
+    On a streaming DataFrame the parent's keys (unique by the catalogue's
+    rules) are joined directly, as a stream-static join.
+    """
+    if df.isStreaming:
+        found = parent.select(F.col(parent_key).alias(column)).withColumn(flag, F.lit(True))
+    else:
+        found = existing_keys(df, [column], parent, [parent_key]).withColumn(flag, F.lit(True))
+    return df.join(found, column, "left").withColumn(
         flag, F.col(column).isNotNull() & F.col(flag).isNull()
     )
 
@@ -296,7 +325,7 @@ def first_in_pair(records: DataFrame, eligible: Column | None = None) -> DataFra
 def check_unique(records: DataFrame, stored: DataFrame) -> DataFrame:
     """One listing per game and platform: flag stored pairs and later records of a pair."""
     keyed = records.where(F.col("game_id").isNotNull() & F.col("platform_id").isNotNull())
-    stored_pairs = stored.select("game_id", "platform_id").distinct().withColumn("_stored", F.lit(True))
+    stored_pairs = existing_keys(keyed, ["game_id", "platform_id"], stored).withColumn("_stored", F.lit(True))
     out = (
         keyed.join(first_in_pair(keyed), ["game_id", "platform_id"], "left")
         .join(stored_pairs, ["game_id", "platform_id"], "left")

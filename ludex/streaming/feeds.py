@@ -231,7 +231,7 @@ LISTING_STATE_SCHEMA = T.StructType(
 def valid_listing_updates(records: DataFrame, db: Catalog) -> DataFrame:
     """Storefront records that pass every check but uniqueness (negative prices only for new pairs)."""
     recs = listing_reference_flags(conform_listing_records(records), db)
-    stored = db.listing.select("game_id", "platform_id").distinct().withColumn("_stored", F.lit(True))
+    stored = db.listing.select("game_id", "platform_id").withColumn("_stored", F.lit(True))
     recs = recs.join(stored, ["game_id", "platform_id"], "left")
     failures = sorted_rules(
         F.col("type_violations"),

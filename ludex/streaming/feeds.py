@@ -35,6 +35,7 @@ from ludex.operators import ingest, monitoring
 from ludex.operators.ids import max_id, sequence_ids
 from ludex.operators.quality import conform_listing_records, listing_reference_flags, sorted_rules, validate_game_records
 from ludex.sources.catalog import Catalog
+from ludex.sources import store
 from ludex.sources.store import hadoop_fs
 
 DEDUP_HORIZON = "1 day"
@@ -86,6 +87,21 @@ class EpochSink:
         return self.spark.read.schema(schema).parquet(*fs_paths)
 
 
+def publish_tables(sink: "EpochSink", tables: dict[str, DataFrame]) -> None:
+    """Commit the current tables as one version of ``<out>/tables``, named after the last micro-batch.
+
+    Readers of the store see whole tables that include every committed
+    micro-batch; re-running after a stop rewrites the same version.
+    """
+    committed = sink.committed()
+    if not committed:
+        return
+    root = os.path.join(sink.out, "tables")
+    version = f"epoch-{committed[-1]:012d}"
+    if not store.is_published(sink.spark, root, version):
+        store.commit_version(sink.spark, root, version, tables, {})
+
+
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop (restartable)."""
     query = (
@@ -201,6 +217,7 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
     stream = read_feed(spark, feed_dir, S.GAME_INTAKE_SCHEMA, files_per_trigger)
     deduped = stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["record_id"])
     run_until_drained(deduped, handle, os.path.join(out, "_checkpoint"))
+    publish_tables(sink, {"game": current_games(spark, db, out), "game_intake_quarantine": sink.read("status", STATUS_SCHEMA).where(F.size("violations") > 0)})
     return sink.read("status", STATUS_SCHEMA)
 
 
@@ -277,6 +294,7 @@ def sync_listing_prices(spark: SparkSession, db: Catalog, feed_dir: str, out: st
         .start()
     )
     query.awaitTermination()
+    publish_tables(sink, {"listing_state": current_listings(spark, db, out)})
     return current_listings(spark, db, out)
 
 
@@ -353,4 +371,12 @@ def serve_registrations(spark: SparkSession, db: Catalog, feed_dir: str, out: st
     stream = read_feed(spark, feed_dir, S.REGISTRATION_REQUEST_SCHEMA, files_per_trigger)
     deduped = stream.withWatermark("requested_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
     run_until_drained(deduped, handle, os.path.join(out, "_checkpoint"))
+    publish_tables(
+        sink,
+        {
+            "game": db.game.unionByName(sink.read("game", S.GAME.schema)),
+            "game_genre": db.game_genre.unionByName(sink.read("game_genre", S.GAME_GENRE.schema)),
+            "listing": db.listing.unionByName(sink.read("listing", S.LISTING.schema)),
+        },
+    )
     return sink.read("status", REGISTRATION_STATUS_SCHEMA)

@@ -83,3 +83,20 @@ def test_listing_stream_keeps_latest_valid_record(spark, db_small, small):
     stored = {(r.game_id, r.platform_id) for r in db_small.listing.collect()}
     assert stored <= set(got)
     assert len(got) == streamed.count()
+
+
+def test_registration_stream_publishes_whole_tables(spark, db_small, small):
+    from ludex.sources import store
+
+    requests = scan_feed(spark, small, "registration_request")
+    base = tempfile.mkdtemp(prefix="ludex-stream-")
+    feed_dir, out = os.path.join(base, "feed"), os.path.join(base, "out")
+    for write in stage_halves(spark, requests, "requested_at", "request_id", feed_dir):
+        write()
+        status = feeds.serve_registrations(spark, db_small, feed_dir, out)
+    ok = status.where("status = 'SUCCESS'").count()
+    tables = os.path.join(out, "tables")
+    assert store.read_current(spark, tables, "game").count() == db_small.game.count() + ok
+    assert store.read_current(spark, tables, "game_genre").count() == db_small.game_genre.count() + ok
+    assert store.read_current(spark, tables, "listing").count() == db_small.listing.count() + ok
+    assert len(store.published_versions(spark, tables)) == 2

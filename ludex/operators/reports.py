@@ -62,11 +62,6 @@ def links(db: Catalog, primary_only: bool) -> DataFrame:
     return rows.select("game_id", "genre_id")
 
 
-def genre_links(db: Catalog, primary_only: bool) -> DataFrame:
-    """game_genre links to existing genres, with the genre's name and key."""
-    return links(db, primary_only).join(genre_names(db), "genre_id", "inner")
-
-
 def by_genre_name(
     db: Catalog, rows: DataFrame, spec: list[tuple[str, Column | Mean]], keys: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -7,9 +7,6 @@ session's ``spark.checkpoint.dir`` (a shared file system on a cluster).
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -70,7 +67,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), "ludex", purpose, uuid.uuid4().hex)

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import functions as F
 
 from ludex.operators import approx, hierarchy
-from ludex.sources.catalog import Catalog
 
 
 def python_walk(parents):

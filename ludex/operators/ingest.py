@@ -101,6 +101,7 @@ class GameIntake:
     status: DataFrame
     games: DataFrame
     quarantine: DataFrame
+    new_games: DataFrame | None = None
 
 
 def validated_new_games(feed: DataFrame, db: Catalog) -> DataFrame:
@@ -125,7 +126,8 @@ def ingest_game_intake(db: Catalog, feed: DataFrame) -> GameIntake:
     quarantine = checked.where(~_no_violations()).select(
         "record_id", "batch_id", "changed_at", "received_at", "fields", "violations"
     )
-    return GameIntake(status, db.game.unionByName(game_rows(accepted)), quarantine)
+    new_games = game_rows(accepted)
+    return GameIntake(status, db.game.unionByName(new_games), quarantine, new_games)
 
 
 def merge_game_patches(db: Catalog, feed: DataFrame) -> GameIntake:
@@ -181,6 +183,7 @@ class ListingIntake:
     listings: DataFrame
     games: DataFrame
     quarantine: DataFrame
+    new_listings: DataFrame
 
 
 def validated_listing_records(feed: DataFrame, db: Catalog) -> DataFrame:
@@ -236,6 +239,7 @@ def ingest_listing_intake(db: Catalog, feed: DataFrame) -> ListingIntake:
         db.listing.unionByName(new_listings),
         propagate_subscription(db.game, new_listings),
         quarantine,
+        new_listings,
     )
 
 
@@ -266,6 +270,9 @@ class Registration:
     games: DataFrame
     game_genre: DataFrame
     listings: DataFrame
+    new_games: DataFrame
+    new_links: DataFrame
+    new_listings: DataFrame
 
 
 def validated_requests(db: Catalog, requests: DataFrame) -> DataFrame:
@@ -355,6 +362,9 @@ def register_games(db: Catalog, requests: DataFrame) -> Registration:
         db.game.unionByName(games),
         db.game_genre.unionByName(links),
         db.listing.unionByName(listings),
+        games,
+        links,
+        listings,
     )
 
 
@@ -397,7 +407,14 @@ def append_rows(table: str, stored: DataFrame | None, batch: DataFrame) -> DataF
     The batch fails as a whole (``RuleViolation``) on a NULL required
     column, over-long text, an unknown label, or a key already stored or
     repeated in the batch.  ``stored`` may be None for a table not yet created.
+    Returns the whole table after the append.
     """
+    rows = validated_batch(table, stored, batch)
+    return rows if stored is None else stored.unionByName(rows)
+
+
+def validated_batch(table: str, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The batch as full table rows (defaults filled) once every rule holds; else ``RuleViolation``."""
     spec = S.CATALOG[table]
     cols = []
     for f in spec.schema.fields:
@@ -422,9 +439,6 @@ def append_rows(table: str, stored: DataFrame | None, batch: DataFrame) -> DataF
         raise RuleViolation(", ".join(first["p"]))
     if not repeated.isEmpty():
         raise RuleViolation(f"{S.RULE_DUPLICATE_KEY}: repeated in batch")
-    if stored is not None:
-        clash = rows.select(*key).join(stored.select(*key), key, "left_semi")
-        if not clash.isEmpty():
-            raise RuleViolation(f"{S.RULE_DUPLICATE_KEY}: already stored")
-        return stored.unionByName(rows)
+    if stored is not None and not existing_keys(rows, key, stored).isEmpty():
+        raise RuleViolation(f"{S.RULE_DUPLICATE_KEY}: already stored")
     return rows

@@ -37,18 +37,29 @@ def version_name(*parts: object) -> str:
     return hashlib.sha1("\x1f".join(map(str, parts)).encode("utf-8")).hexdigest()[:20]
 
 
-def _base_tables(root: str) -> dict[str, str]:
-    return {t: table_path(root, t) for t in S.CATALOG_TABLES}
+def _base_tables(root: str) -> dict[str, list[str]]:
+    return {t: [table_path(root, t)] for t in S.CATALOG_TABLES}
 
 
-def _commit(spark: SparkSession, out: str, version: str, root: str, build) -> dict[str, str]:
-    """Build and commit ``version`` unless it is already published; return its manifest."""
+def _commit(spark: SparkSession, out: str, version: str, root: str, build) -> dict[str, list[str]]:
+    """Build and commit ``version`` unless it is already published; return its manifest.
+
+    ``build`` returns ``(replaced tables, appended rows)``.
+    """
     checkpoint_root(spark)
     if not store.is_published(spark, out, version):
-        store.commit_version(spark, out, version, build(), _base_tables(root))
+        written, appended = build()
+        store.commit_version(spark, out, version, written, _base_tables(root), appended)
     return store.manifest(spark, out, version)
 
 
+def read_table(spark: SparkSession, tables: dict[str, list[str]], name: str) -> DataFrame:
+    """Read one table of a committed set (all of its folders)."""
+    if name in S.CATALOG:
+        return spark.read.schema(S.CATALOG[name].schema).parquet(*tables[name])
+    return spark.read.parquet(*tables[name])
+
+
 # ---------------------------------------------------------------- loads
 
 def ingest_game_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -59,10 +70,13 @@ def ingest_game_intake(spark: SparkSession, root: str, out: str | None = None) -
     def build():
         db = read_catalog(spark, root)
         result = ingest.ingest_game_intake(db, scan_feed(spark, root, "game_intake"))
-        return {"game": result.games, "game_intake_status": result.status, "game_intake_quarantine": result.quarantine}
+        return (
+            {"game_intake_status": result.status, "game_intake_quarantine": result.quarantine},
+            {"game": result.new_games},
+        )
 
     tables = _commit(spark, out, version, root, build)
-    return spark.read.parquet(tables["game_intake_status"])
+    return read_table(spark, tables, "game_intake_status")
 
 
 def merge_game_patches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -73,10 +87,10 @@ def merge_game_patches(spark: SparkSession, root: str, out: str | None = None) -
     def build():
         db = read_catalog(spark, root)
         result = ingest.merge_game_patches(db, scan_feed(spark, root, "game_intake"))
-        return {"game": result.games, "game_patch_status": result.status, "game_patch_quarantine": result.quarantine}
+        return {"game": result.games, "game_patch_status": result.status, "game_patch_quarantine": result.quarantine}, {}
 
     tables = _commit(spark, out, version, root, build)
-    return spark.read.schema(S.GAME.schema).parquet(tables["game"])
+    return read_table(spark, tables, "game")
 
 
 def ingest_listing_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -87,15 +101,19 @@ def ingest_listing_intake(spark: SparkSession, root: str, out: str | None = None
     def build():
         db = read_catalog(spark, root)
         result = ingest.ingest_listing_intake(db, scan_feed(spark, root, "listing_intake"))
-        return {
-            "listing": result.listings,
-            "game": result.games,
-            "listing_intake_status": result.status,
-            "listing_intake_quarantine": result.quarantine,
-        }
+        # New listings are appended; the day-one subscription flag changes
+        # existing game rows, so the game table is rewritten.
+        return (
+            {
+                "game": result.games,
+                "listing_intake_status": result.status,
+                "listing_intake_quarantine": result.quarantine,
+            },
+            {"listing": result.new_listings},
+        )
 
     tables = _commit(spark, out, version, root, build)
-    return spark.read.parquet(tables["listing_intake_status"])
+    return read_table(spark, tables, "listing_intake_status")
 
 
 def register_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -106,15 +124,13 @@ def register_games(spark: SparkSession, root: str, out: str | None = None) -> Da
     def build():
         db = read_catalog(spark, root)
         result = ingest.register_games(db, scan_feed(spark, root, "registration_request"))
-        return {
-            "game": result.games,
-            "game_genre": result.game_genre,
-            "listing": result.listings,
-            "registration_status": result.status,
-        }
+        return (
+            {"registration_status": result.status},
+            {"game": result.new_games, "game_genre": result.new_links, "listing": result.new_listings},
+        )
 
     tables = _commit(spark, out, version, root, build)
-    return spark.read.parquet(tables["registration_status"])
+    return read_table(spark, tables, "registration_status")
 
 
 def update_games_by_title(
@@ -140,8 +156,8 @@ def update_games_by_title(
         games = db.game
         match = fold_key("title") == fold_literal(title)
     updated = ingest.update_where(games, match, values).select(*S.GAME.columns)
-    tables = _commit(spark, out, version, root, lambda: {"game": updated})
-    return spark.read.schema(S.GAME.schema).parquet(tables["game"])
+    tables = _commit(spark, out, version, root, lambda: ({"game": updated}, {}))
+    return read_table(spark, tables, "game")
 
 
 def append_rows(spark: SparkSession, root: str | None, table: str, batch: DataFrame, out: str | None = None) -> DataFrame:
@@ -156,10 +172,12 @@ def append_rows(spark: SparkSession, root: str | None, table: str, batch: DataFr
         stored = None
         if root is not None and _exists(spark, table_path(root, table)):
             stored = spark.read.schema(S.CATALOG[table].schema).parquet(table_path(root, table))
-        result = ingest.append_rows(table, stored, batch)
+        rows = ingest.validated_batch(table, stored, batch)
         base = _base_tables(root) if root is not None else {}
-        store.commit_version(spark, out, version, {table: result}, base)
-    return spark.read.schema(S.CATALOG[table].schema).parquet(store.manifest(spark, out, version)[table])
+        if stored is None:
+            base.pop(table, None)
+        store.commit_version(spark, out, version, {}, base, {table: rows})
+    return read_table(spark, store.manifest(spark, out, version), table)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -254,7 +272,7 @@ def refresh_reports(spark: SparkSession, root: str, out: str | None = None) -> D
         store.commit_version(spark, out, version, built, {})
     tables = store.manifest(spark, out, version)
     counts = [
-        spark.read.parquet(tables[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
+        read_table(spark, tables, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"
         )
         for name in REFRESHED_REPORTS

@@ -9,12 +9,14 @@ object stores alike; nothing is renamed or overwritten in place.
 
 Layout under ``root``::
 
-    versions/<version>/<table>.parquet    tables written by this version
-    versions/<version>/_manifest.json     every table of the set -> its folder
+    versions/<version>/<table>.parquet    tables (or appended rows) written by this version
+    versions/<version>/_manifest.json     every table of the set -> its folders
     published/<sequence>-<version>        one marker per publish
 
-Unchanged tables are not copied: the manifest points at their folder in
-the set the version was derived from.
+Unchanged tables are not copied: the manifest points at their folders in
+the set the version was derived from.  Appending rows writes only the new
+rows and adds their folder to the table's list, so an append costs the
+size of the delta, not of the table.
 """
 
 from __future__ import annotations
@@ -68,22 +70,37 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_manifest(spark: SparkSession, root: str, version: str, tables: dict[str, str]) -> None:
+def write_manifest(spark: SparkSession, root: str, version: str, tables: dict[str, list[str]]) -> None:
     """Record the folder of every table in the set (written last, before publishing)."""
     _write_text(spark, os.path.join(version_path(root, version), "_manifest.json"), json.dumps(tables, sort_keys=True))
 
 
-def manifest(spark: SparkSession, root: str, version: str) -> dict[str, str]:
-    return json.loads(_read_text(spark, os.path.join(version_path(root, version), "_manifest.json")))
+def manifest(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
+    """Table name -> the folders that together hold its rows in ``version``.
+
+    Manifests written with one folder per table (a plain string) are read
+    as one-element lists.
+    """
+    raw = json.loads(_read_text(spark, os.path.join(version_path(root, version), "_manifest.json")))
+    return {name: [paths] if isinstance(paths, str) else list(paths) for name, paths in raw.items()}
 
 
 def commit_version(
-    spark: SparkSession, root: str, version: str, written: dict[str, DataFrame], base: dict[str, str]
-) -> dict[str, str]:
-    """Write changed tables, record the whole set, then switch readers to it."""
+    spark: SparkSession,
+    root: str,
+    version: str,
+    written: dict[str, DataFrame],
+    base: dict[str, list[str]],
+    appended: dict[str, DataFrame] | None = None,
+) -> dict[str, list[str]]:
+    """Write replaced tables and appended rows, record the whole set, then switch readers to it."""
+    appended = appended or {}
     write_version(root, version, written)
-    tables = dict(base)
-    tables.update({name: version_path(root, version, name) for name in written})
+    write_version(root, version, {f"{name}.append": df for name, df in appended.items()})
+    tables = {name: list(paths) for name, paths in base.items()}
+    tables.update({name: [version_path(root, version, name)] for name in written})
+    for name in appended:
+        tables[name] = tables.get(name, []) + [version_path(root, version, f"{name}.append")]
     write_manifest(spark, root, version, tables)
     publish(spark, root, version)
     return tables
@@ -121,4 +138,4 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(manifest(spark, root, version)[table])
+    return spark.read.parquet(*manifest(spark, root, version)[table])

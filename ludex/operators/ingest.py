@@ -7,7 +7,7 @@ one numbered set.  The functions here only build DataFrames; the jobs in
 :mod:`ludex.plans.loads` write them as a new catalogue version and switch
 readers to it once every table is written.
 
-Triggers of the catalogue become set operations:
+Insert-time rules of the catalogue become set operations:
 
 * free-to-play: a zero price on insert sets ``is_free_to_play``;
 * day-one subscription: a new subscription listing sets the game's flag.

@@ -79,7 +79,7 @@ RULE_BAD_DATE = "bad_date"
 RULE_BAD_LABEL = "bad_label"
 RULE_UNKNOWN_REFERENCE = "unknown_reference"
 RULE_DUPLICATE_KEY = "duplicate_key"
-# The catalogue's own trigger messages, used verbatim as rule names.
+# The catalogue's own rule messages, used verbatim as rule names.
 MSG_SCORE_RANGE = "Metacritic score must be between 0 and 100"
 MSG_NEGATIVE_PRICE = "Price cannot be negative"
 

@@ -1,4 +1,4 @@
-"""Loads: ids, splits, idempotent triggers, patches and registrations."""
+"""Loads: ids, splits, idempotent insert rules, patches and registrations."""
 
 import datetime as dt
 from decimal import Decimal

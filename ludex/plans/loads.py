@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ludex import schema as S
 from ludex.functions.exact import register_sql_functions
 from ludex.operators import ingest, reports, scoring
+from ludex.operators.quality import existing_keys
 from ludex.session import checkpoint_root
 from ludex.sources import store
 from ludex.sources.catalog import Catalog, read_catalog, scan_feed, table_path
@@ -206,8 +207,8 @@ def audit_table(db: Catalog, table: str) -> DataFrame:
         key_flags.append(null_key | F.col(f"_dup{i}").isNotNull())
     ref_flags = []
     for j, (column, parent, parent_key) in enumerate(spec.references):
-        parents = db.table(parent).select(F.col(parent_key).alias(column)).distinct().withColumn(f"_ref{j}", F.lit(True))
-        flagged = flagged.join(parents, column, "left")
+        found = existing_keys(df, [column], db.table(parent), [parent_key]).withColumn(f"_ref{j}", F.lit(True))
+        flagged = flagged.join(found, column, "left")
         ref_flags.append(F.col(column).isNotNull() & F.col(f"_ref{j}").isNull())
     rule_flags = [F.col(c).isNull() for c in spec.required]
     rule_flags += [F.char_length(c) > n for c, n in spec.max_length.items()]

@@ -4,8 +4,8 @@ A job reads what it needs from ``root`` (``<table>.parquet`` per table),
 builds one lazy plan with the operators, and returns the result
 DataFrame; the caller decides whether to show, write or count it.
 Parameter defaults that depend on the data (for example "the title of
-the game with the smallest id") are resolved inside the plan with a
-one-row join, never by collecting to the driver.
+the game with the smallest id") are resolved first with a top-1 read of
+two columns, which brings back a single value.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.functions.names import fold_key
 from ludex import schema as S
 from ludex.operators import analyses, approx, hierarchy, ingest, lookups, market, monitoring, predict, quality, reports, scoring
+from ludex.operators.ids import first_by_id
 from ludex.sources.catalog import Catalog, read_catalog, scan_feed
 
 
@@ -83,27 +83,15 @@ def genre_opportunity(spark: SparkSession, root: str, budget: int = 20_000_000,
     return analyses.genre_opportunity(_db(spark, root), budget, team_size)
 
 
-def _first_by_id(df: DataFrame, id_col: str, value_col: str, alias: str) -> DataFrame:
-    """One-row DataFrame holding ``value_col`` of the row with the smallest ``id_col``."""
-    return df.agg(F.min_by(value_col, id_col).alias(alias))
-
-
 def developer_benchmark(spark: SparkSession, root: str, developer_name: str | None = None) -> DataFrame:
     """Studios whose mean budget is within half to double of a named studio's.
 
     Without a name, the studio with the smallest developer_id is used.
     """
     db = _db(spark, root)
-    if developer_name is not None:
-        return analyses.developer_benchmark(db, developer_name)
-    req = _first_by_id(db.developer, "developer_id", "name", "developer_name").select(
-        F.lit(1).cast("bigint").alias("request_id"), "developer_name"
-    )
-    return (
-        analyses.developer_benchmark_requests(db, req)
-        .orderBy(F.desc_nulls_last("avg_score"), "developer_id")
-        .select("developer_name", "total_games", "avg_score", "avg_revenue", "avg_copies", "avg_user_review")
-    )
+    if developer_name is None:
+        developer_name = first_by_id(db.developer, "developer_id", "name")
+    return analyses.developer_benchmark(db, developer_name)
 
 
 def dlc_strategy(spark: SparkSession, root: str, genre_name: str = "Roguelike", base_price: str = "29.99") -> DataFrame:
@@ -116,14 +104,9 @@ def dlc_strategy(spark: SparkSession, root: str, genre_name: str = "Roguelike",
 def find_by_title(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
     """Games by title ignoring case and accents; default: the first game's title."""
     db = _db(spark, root)
-    if title is not None:
-        return lookups.find_by_title(db, title)
-    wanted = _first_by_id(db.game, "game_id", "title", "_t").select(fold_key("_t").alias("_k"))
-    return (
-        db.game.withColumn("_k", fold_key("title"))
-        .join(wanted, "_k", "inner")
-        .select("game_id", "title", "release_date", "developer_id", "publisher_id")
-    )
+    if title is None:
+        title = first_by_id(db.game, "game_id", "title")
+    return lookups.find_by_title(db, title)
 
 
 def released_between(spark: SparkSession, root: str, start: str = "2020-01-01", end: str = "2020-12-31") -> DataFrame:
@@ -354,16 +337,9 @@ def publisher_benchmark(spark: SparkSession, root: str, publisher_name: str | No
     Without a name, the publisher with the smallest publisher_id is used.
     """
     db = _db(spark, root)
-    if publisher_name is not None:
-        return analyses.publisher_benchmark(db, publisher_name)
-    req = _first_by_id(db.publisher, "publisher_id", "name", "publisher_name").select(
-        F.lit(1).cast("bigint").alias("request_id"), "publisher_name"
-    )
-    return (
-        analyses.peer_benchmark_requests(db, req, "publisher")
-        .orderBy(F.desc_nulls_last("avg_score"), "publisher_id")
-        .select("publisher_name", "total_games", "avg_score", "avg_revenue", "avg_copies", "avg_user_review")
-    )
+    if publisher_name is None:
+        publisher_name = first_by_id(db.publisher, "publisher_id", "name")
+    return analyses.publisher_benchmark(db, publisher_name)
 
 
 def dlc_attach_rate_by_genre(spark: SparkSession, root: str) -> DataFrame:

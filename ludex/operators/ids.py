@@ -39,3 +39,9 @@ def max_id(df: DataFrame, column: str) -> int:
     """The largest stored id (0 for an empty table): one scalar from a global aggregate."""
     row = df.agg(F.max(column).alias("m")).first()
     return int(row["m"]) if row is not None and row["m"] is not None else 0
+
+
+def first_by_id(df: DataFrame, id_col: str, value_col: str):
+    """``value_col`` of the row with the smallest ``id_col`` (a top-1 read of two columns), or None."""
+    row = df.where(F.col(id_col).isNotNull()).orderBy(id_col).select(value_col).first()
+    return None if row is None else row[0]

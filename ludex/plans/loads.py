@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ludex import schema as S
 from ludex.functions.exact import register_sql_functions
 from ludex.operators import ingest, reports, scoring
+from ludex.operators.ids import first_by_id
 from ludex.operators.quality import existing_keys
 from ludex.session import checkpoint_root
 from ludex.sources import store
@@ -148,15 +149,9 @@ def update_games_by_title(
     db = read_catalog(spark, root)
     version = version_name("update_where", root, title, sorted(values.items()))
     if title is None:
-        wanted = db.game.agg(F.min_by("title", "game_id").alias("_t")).select(fold_key("_t").alias("_k"))
-        games = db.game.withColumn("_k", fold_key("title")).join(
-            wanted.withColumn("_hit", F.lit(True)), "_k", "left"
-        )
-        match = F.col("_hit")
-    else:
-        games = db.game
-        match = fold_key("title") == fold_literal(title)
-    updated = ingest.update_where(games, match, values).select(*S.GAME.columns)
+        title = first_by_id(db.game, "game_id", "title")
+    match = fold_key("title") == fold_literal(title)
+    updated = ingest.update_where(db.game, match, values).select(*S.GAME.columns)
     tables = _commit(spark, out, version, root, lambda: ({"game": updated}, {}))
     return read_table(spark, tables, "game")
 

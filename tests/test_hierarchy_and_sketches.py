@@ -89,3 +89,15 @@ def test_distinct_developers_within_error(spark, db_small):
     for r in approx.approx_distinct_developers_by_genre(db_small).collect():
         n = len(exact[fold_text(r.genre)])
         assert abs(r.developers - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_deep_chain_and_long_cycle(spark, db_small):
+    # Made-up genres: a chain of depth 40 hanging off a root, and a cycle of length 7 with a tail of 5.
+    rows = [(1, "r", None)] + [(i, f"c{i}", i - 1) for i in range(2, 42)]
+    rows += [(100 + i, f"y{i}", 100 + (i + 1) % 7) for i in range(7)]
+    rows += [(200 + i, f"t{i}", 200 + i + 1 if i < 4 else 103) for i in range(5)]
+    genre = spark.createDataFrame(rows, "genre_id bigint, name string, parent_genre_id bigint")
+    got = {r.genre_id: (r.root_genre_id, r.depth, r.path_ids, r.cyclic)
+           for r in hierarchy.genre_hierarchy(db_small.replace(genre=genre)).collect()}
+    assert got == python_walk({g: p for g, _, p in rows})
+    assert got[41] == (1, 40, list(range(1, 42)), False)

@@ -14,6 +14,7 @@ caller names another shared folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from decimal import Decimal
@@ -21,6 +22,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ludex
 from ludex import schema as S
 from ludex.functions.exact import register_sql_functions
 from ludex.operators import ingest, reports, scoring
@@ -35,8 +37,23 @@ def default_store(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "ludex", "store")
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Digest of the library's source, so results of changed code never reuse an old version."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1(ludex.__version__.encode("utf-8"))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as handle:
+                digest.update(name.encode("utf-8"))
+                digest.update(handle.read())
+    return digest.hexdigest()[:12]
+
+
 def version_name(*parts: object) -> str:
-    return hashlib.sha1("\x1f".join(map(str, parts)).encode("utf-8")).hexdigest()[:20]
+    """Deterministic version name of a job's output: job, inputs, parameters and code."""
+    text = "\x1f".join(map(str, (*parts, code_fingerprint())))
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
 
 
 def _base_tables(root: str) -> dict[str, list[str]]:

@@ -175,6 +175,26 @@ def apply_patches(games: DataFrame, valid: DataFrame) -> DataFrame:
 PATCH_COLUMNS = ("game_id", "record_id", "changed_at", "fields") + S.GAME_FEED_COLUMNS
 
 
+def compact_patches(valid: DataFrame) -> DataFrame:
+    """Only the patches that win some column, each naming just the columns it wins.
+
+    ``apply_patches`` over the compacted rows plus any later patches gives
+    the same table as over all rows, because each (game, column) keeps its
+    winner with its ordering; so a long-running stream can fold old patches
+    into a snapshot of bounded size (one row per game and winning record).
+    """
+    claims = valid.select("game_id", "record_id", "changed_at", F.explode("fields").alias("_column")).where(
+        F.col("_column").isin(*S.GAME_FEED_COLUMNS)
+    )
+    winners = claims.groupBy("game_id", "_column").agg(F.max(F.struct("changed_at", "record_id")).alias("_w"))
+    won = (
+        winners.select("game_id", "_column", F.col("_w.record_id").alias("record_id"))
+        .groupBy("game_id", "record_id")
+        .agg(F.array_sort(F.collect_list("_column")).alias("_won"))
+    )
+    return valid.join(won, ["game_id", "record_id"], "inner").withColumn("fields", F.col("_won")).select(*PATCH_COLUMNS)
+
+
 # ---------------------------------------------------------------- storefront feed
 
 @dataclass(frozen=True)

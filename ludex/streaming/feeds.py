@@ -77,9 +77,19 @@ class EpochSink:
         row = self.spark.read.schema(USED_SCHEMA).parquet(self.part("ids_used", earlier[-1])).first()
         return int(row["used"]) if row is not None else 0
 
-    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """All committed parts of ``table`` (optionally only epochs before ``before``)."""
-        epochs = [e for e in self.committed() if before is None or e < before]
+    def snapshot(self) -> tuple[int, dict[str, list[str]]] | None:
+        """The latest published snapshot: (last micro-batch it covers, its tables)."""
+        root = os.path.join(self.out, "tables")
+        version = store.current_version(self.spark, root)
+        if version is None:
+            return None
+        return int(version.split("-", 1)[1]), store.manifest(self.spark, root, version)
+
+    def read(self, table: str, schema: T.StructType, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Committed parts of ``table``, optionally only epochs before ``before`` / after ``after``."""
+        epochs = [
+            e for e in self.committed() if (before is None or e < before) and (after is None or e > after)
+        ]
         paths = [self.part(table, e) for e in epochs]
         fs_paths = [p for p in paths if hadoop_fs(self.spark, p)[0].exists(hadoop_fs(self.spark, p)[1])]
         if not fs_paths:
@@ -87,7 +97,20 @@ class EpochSink:
         return self.spark.read.schema(schema).parquet(*fs_paths)
 
 
-def publish_tables(sink: "EpochSink", tables: dict[str, DataFrame]) -> None:
+def since_snapshot(sink: "EpochSink", table: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``table`` in the latest snapshot plus the parts committed after it.
+
+    Each publish stores compacted tables, so rebuilding the current state
+    reads one snapshot and the recent parts, not every part ever written.
+    """
+    snap = sink.snapshot()
+    if snap is None or table not in snap[1]:
+        return sink.read(table, schema)
+    epoch, tables = snap
+    return sink.spark.read.schema(schema).parquet(*tables[table]).unionByName(sink.read(table, schema, after=epoch))
+
+
+def publish_tables(sink: "EpochSink", build: Callable[[], dict[str, DataFrame]]) -> None:
     """Commit the current tables as one version of ``<out>/tables``, named after the last micro-batch.
 
     Readers of the store see whole tables that include every committed
@@ -99,7 +122,7 @@ def publish_tables(sink: "EpochSink", tables: dict[str, DataFrame]) -> None:
     root = os.path.join(sink.out, "tables")
     version = f"epoch-{committed[-1]:012d}"
     if not store.is_published(sink.spark, root, version):
-        store.commit_version(sink.spark, root, version, tables, {})
+        store.commit_version(sink.spark, root, version, build(), {})
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -217,15 +240,25 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
     stream = read_feed(spark, feed_dir, S.GAME_INTAKE_SCHEMA, files_per_trigger)
     deduped = stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["record_id"])
     run_until_drained(deduped, handle, os.path.join(out, "_checkpoint"))
-    publish_tables(sink, {"game": current_games(spark, db, out), "game_intake_quarantine": sink.read("status", STATUS_SCHEMA).where(F.size("violations") > 0)})
+
+    def snapshot_tables() -> dict[str, DataFrame]:
+        winners = ingest.compact_patches(since_snapshot(sink, "patches", _patch_schema())).checkpoint()
+        new_games = since_snapshot(sink, "new_games", S.GAME.schema).checkpoint()
+        return {
+            "game": ingest.apply_patches(db.game, winners).unionByName(new_games),
+            "patches": winners,
+            "new_games": new_games,
+        }
+
+    publish_tables(sink, snapshot_tables)
     return sink.read("status", STATUS_SCHEMA)
 
 
 def current_games(spark: SparkSession, db: Catalog, out: str) -> DataFrame:
     """Stored games with every committed valid patch merged, plus committed new games."""
     sink = EpochSink(spark, out)
-    merged = ingest.apply_patches(db.game, sink.read("patches", _patch_schema()))
-    return merged.unionByName(sink.read("new_games", S.GAME.schema))
+    merged = ingest.apply_patches(db.game, since_snapshot(sink, "patches", _patch_schema()))
+    return merged.unionByName(since_snapshot(sink, "new_games", S.GAME.schema))
 
 
 # ---------------------------------------------------------------- storefront prices
@@ -294,15 +327,27 @@ def sync_listing_prices(spark: SparkSession, db: Catalog, feed_dir: str, out: st
         .start()
     )
     query.awaitTermination()
-    publish_tables(sink, {"listing_state": current_listings(spark, db, out)})
+    publish_tables(
+        sink,
+        lambda: {"state": newest_state(sink).checkpoint(), "listing": current_listings(spark, db, out)},
+    )
     return current_listings(spark, db, out)
 
 
+EMITTED_STATE_SCHEMA = T.StructType(LISTING_STATE_SCHEMA.fields + [T.StructField("epoch", T.IntegerType())])
+
+
+def newest_state(sink: "EpochSink") -> DataFrame:
+    """Per pair, the state emitted by the latest micro-batch (snapshot plus newer parts)."""
+    emitted = since_snapshot(sink, "state", EMITTED_STATE_SCHEMA)
+    return emitted.groupBy("game_id", "platform_id").agg(
+        F.max_by("latest", "epoch").alias("latest"), F.max("epoch").alias("epoch")
+    )
+
+
 def current_listings(spark: SparkSession, db: Catalog, out: str) -> DataFrame:
     """Stored listings overlaid with the newest emitted state of every pair."""
-    schema = T.StructType(LISTING_STATE_SCHEMA.fields + [T.StructField("epoch", T.IntegerType())])
-    emitted = EpochSink(spark, out).read("state", schema)
-    newest = emitted.groupBy("game_id", "platform_id").agg(F.max_by("latest", "epoch").alias("latest"))
+    newest = newest_state(EpochSink(spark, out)).drop("epoch")
     stored = db.listing.select(
         "game_id", "platform_id", "price_usd", "is_exclusive", "subscription_included", "platform_release_date"
     )
@@ -373,7 +418,7 @@ def serve_registrations(spark: SparkSession, db: Catalog, feed_dir: str, out: st
     run_until_drained(deduped, handle, os.path.join(out, "_checkpoint"))
     publish_tables(
         sink,
-        {
+        lambda: {
             "game": db.game.unionByName(sink.read("game", S.GAME.schema)),
             "game_genre": db.game_genre.unionByName(sink.read("game_genre", S.GAME_GENRE.schema)),
             "listing": db.listing.unionByName(sink.read("listing", S.LISTING.schema)),

@@ -116,3 +116,16 @@ def test_append_rows_all_or_nothing(spark, db_small):
     long_name = spark.createDataFrame([(top + 5, "n" * 101)], "developer_id bigint, name string")
     with pytest.raises(ingest.RuleViolation):
         ingest.append_rows("developer", None, long_name)
+
+
+def test_compacted_patches_merge_like_all_patches(spark, db_small, small):
+    from ludex.operators.quality import validate_game_records
+
+    feed = scan_feed(spark, small, "game_intake")
+    valid = validate_game_records(ingest.patch_records(feed), db_small).where(F.size("violations") == 0)
+    rows = valid.select(*ingest.PATCH_COLUMNS)
+    older, newer = rows.where(F.col("record_id") % 2 == 0), rows.where(F.col("record_id") % 2 == 1)
+    whole = ingest.apply_patches(db_small.game, rows)
+    folded = ingest.apply_patches(db_small.game, ingest.compact_patches(older).unionByName(newer))
+    assert whole.exceptAll(folded).count() == 0 and folded.exceptAll(whole).count() == 0
+    assert ingest.compact_patches(rows).count() <= rows.count()

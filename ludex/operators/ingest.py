@@ -106,7 +106,7 @@ class GameIntake:
 
 def validated_new_games(feed: DataFrame, db: Catalog) -> DataFrame:
     """New-game records with defaults, typed values, the free-to-play rule and violations."""
-    checked = validate_game_records(fill_defaults(new_game_records(feed)), db)
+    checked = validate_game_records(new_game_records(feed), db, defaults=True)
     return flag_free_to_play(checked)
 
 

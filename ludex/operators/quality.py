@@ -12,7 +12,8 @@ row per ``record_id`` (one shuffle on the record key).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import functools
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,28 @@ INT32_COLUMNS = tuple(c for c in S.GAME_FEED_COLUMNS if S.GAME.type_of(c) == S.I
 NEW_GAME_REQUIRED = ("developer_id", "publisher_id", "title")
 
 
+def per_application(build: Callable[[], object]) -> Callable[[], object]:
+    """Cache expressions built from column names for the life of the Spark application.
+
+    Building a rule set takes hundreds of JVM calls; the resulting Columns
+    are unresolved and can be reused on any DataFrame with those columns.
+    """
+    cache: dict[str, object] = {}
+
+    @functools.wraps(build)
+    def get():
+        from pyspark import SparkContext
+
+        sc = SparkContext._active_spark_context
+        key = sc.applicationId if sc is not None else ""
+        if key not in cache:
+            cache.clear()
+            cache[key] = build()
+        return cache[key]
+
+    return get
+
+
 def distinct_records(feed: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per record key; re-delivered copies are identical, so any copy will do."""
     return feed.dropDuplicates([key])
@@ -96,12 +119,18 @@ def fill_defaults(records: DataFrame) -> DataFrame:
     Defaulted columns are added to ``fields`` so later steps treat them as
     supplied.  ``base_price_usd`` stays text here ('0.00' when omitted).
     """
-    out = records
+    return records.withColumns(_default_exprs())
+
+
+@per_application
+def _default_exprs() -> dict[str, Column]:
+    exprs = {}
     for column, default in S.GAME.defaults.items():
         literal = F.lit(str(default)) if column == "base_price_usd" else F.lit(default)
-        out = out.withColumn(column, F.when(given(column), F.col(column)).otherwise(literal.cast(records.schema[column].dataType)))
+        exprs[column] = F.when(given(column), F.col(column)).otherwise(literal.cast(S.GAME_INTAKE_SCHEMA[column].dataType))
     omitted = [F.when(~given(c), F.lit(c)) for c in S.GAME.defaults]
-    return out.withColumn("fields", F.array_union("fields", F.array_compact(F.array(*omitted))))
+    exprs["fields"] = F.array_union("fields", F.array_compact(F.array(*omitted)))
+    return exprs
 
 
 def conform_types(records: DataFrame) -> DataFrame:
@@ -111,6 +140,12 @@ def conform_types(records: DataFrame) -> DataFrame:
     (NULL when omitted, NULL or failing), 32-bit integer columns, and
     ``type_violations`` (sorted rule names).
     """
+    violations, typed = _conform_exprs()
+    return records.withColumn("type_violations", violations).withColumns(typed)
+
+
+@per_application
+def _conform_exprs() -> tuple[Column, dict[str, Column]]:
     date_v, bad_date = parse_date(F.col("release_date"))
     price_v, price_bad, price_oor = parse_decimal(F.col("base_price_usd"), 6, 2)
     review_v, review_bad, review_oor = parse_decimal(F.col("user_review_pct"), 5, 2)
@@ -129,7 +164,7 @@ def conform_types(records: DataFrame) -> DataFrame:
         "user_review_pct": F.when(given("user_review_pct"), review_v),
     }
     typed.update({c: F.when(given(c) & fits_int32(F.col(c)), F.col(c).cast("int")) for c in INT32_COLUMNS})
-    return records.withColumn("type_violations", sorted_rules(*flags)).withColumns(typed)
+    return sorted_rules(*flags), typed
 
 
 def _label_of(value: Column, labels: Iterable[str]) -> Column:
@@ -146,6 +181,16 @@ def check_enum(records: DataFrame) -> DataFrame:
 
     Adds ``bad_columns`` (sorted) and ``enum_violations``; a bad value becomes NULL.
     """
+    bad_cols, violations, normalised = _enum_exprs()
+    return (
+        records.withColumn("bad_columns", bad_cols)
+        .withColumn("enum_violations", violations)
+        .withColumns(normalised)
+    )
+
+
+@per_application
+def _enum_exprs() -> tuple[Column, Column, dict[str, Column]]:
     bad = []
     normalised = {}
     for column, labels in S.GAME.labels.items():
@@ -153,11 +198,7 @@ def check_enum(records: DataFrame) -> DataFrame:
         bad.append(F.when(F.col(column).isNotNull() & label.isNull(), F.lit(column)))
         normalised[column] = label
     bad_cols = F.array_sort(F.array_compact(F.array(*bad)))
-    return (
-        records.withColumn("bad_columns", bad_cols)
-        .withColumn("enum_violations", sorted_rules((F.size("bad_columns") > 0, S.RULE_BAD_LABEL)))
-        .withColumns(normalised)
-    )
+    return bad_cols, sorted_rules((F.size("bad_columns") > 0, S.RULE_BAD_LABEL)), normalised
 
 
 def check_required(records: DataFrame) -> DataFrame:
@@ -166,13 +207,17 @@ def check_required(records: DataFrame) -> DataFrame:
     New games (``game_id`` NULL) need title, developer and publisher; a
     patch fails only for a required column it names with a NULL value.
     """
+    missing, violations = _required_exprs()
+    return records.withColumn("missing", missing).withColumn("required_violations", violations)
+
+
+@per_application
+def _required_exprs() -> tuple[Column, Column]:
     new_game = F.col("game_id").isNull()
     missing = [
         F.when(F.col(c).isNull() & (new_game | given(c)), F.lit(c)) for c in sorted(NEW_GAME_REQUIRED)
     ]
-    return records.withColumn("missing", F.array_compact(F.array(*missing))).withColumn(
-        "required_violations", sorted_rules((F.size("missing") > 0, S.RULE_REQUIRED))
-    )
+    return F.array_compact(F.array(*missing)), sorted_rules((F.size("missing") > 0, S.RULE_REQUIRED))
 
 
 def existing_keys(df: DataFrame, columns: list[str], parent: DataFrame, parent_columns: list[str] | None = None) -> DataFrame:
@@ -246,26 +291,34 @@ def check_score_range(records: DataFrame) -> DataFrame:
     )
 
 
-def validate_game_records(records: DataFrame, db: Catalog) -> DataFrame:
-    """All game-feed rules in one pass: conversions, labels, required, references, score.
+def validate_game_records(records: DataFrame, db: Catalog, defaults: bool = False) -> DataFrame:
+    """All game-feed rules in one pass: references, defaults, conversions, labels, required, score.
 
-    The score rule sees the value as supplied (before the 32-bit check).
-    Adds ``violations``, the sorted distinct union of every rule name.
+    References are checked first, on the raw records (conversions do not
+    touch ids), so the lookups join a small plan.  With ``defaults`` the
+    omitted columns of new-game records get their declared defaults
+    before conversion.  The score rule sees the value as supplied (before
+    the 32-bit check).  Adds ``violations``, the sorted distinct union of
+    every rule name.
     """
-    checked = check_score_range(records)
+    checked = check_references(records, db)
+    if defaults:
+        checked = fill_defaults(checked)
+    checked = check_score_range(checked)
     checked = conform_types(checked)
     checked = check_enum(checked)
     checked = check_required(checked)
-    checked = check_references(checked, db)
-    return checked.withColumn(
-        "violations",
-        sorted_rules(
-            F.col("type_violations"),
-            F.col("enum_violations"),
-            F.col("required_violations"),
-            F.col("reference_violations"),
-            F.col("score_violations"),
-        ),
+    return checked.withColumn("violations", _all_violations())
+
+
+@per_application
+def _all_violations() -> Column:
+    return sorted_rules(
+        F.col("type_violations"),
+        F.col("enum_violations"),
+        F.col("required_violations"),
+        F.col("reference_violations"),
+        F.col("score_violations"),
     )
 
 

@@ -205,37 +205,40 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
     stored_max = max_id(db.game, "game_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
         used = sink.ids_used_before(epoch)
-        new = ingest.validated_new_games(batch.where(F.col("game_id").isNull()), db)
-        accepted = sequence_ids(
-            new.where(F.size("violations") == 0).drop("game_id"), ingest.EVENT_ORDER, "game_id", stored_max + used
-        )
-        new_status = new.select("record_id", "violations").join(
-            accepted.select("record_id", F.col("game_id").alias("_gid")), "record_id", "left"
-        ).select(
-            "record_id",
-            F.when(F.size("violations") == 0, F.lit(ingest.ACCEPTED)).otherwise(F.lit(ingest.REJECTED)).alias("status"),
-            F.col("_gid").alias("game_id"),
-            "violations",
-        )
-        patches = validate_game_records(batch.where(F.col("game_id").isNotNull()), db)
-        patch_status = patches.select(
-            "record_id",
-            F.when(F.size("violations") == 0, F.lit(ingest.ACCEPTED)).otherwise(F.lit(ingest.REJECTED)).alias("status"),
-            "game_id",
-            "violations",
-        )
-        sink.write(
-            epoch,
-            {
-                "status": new_status.unionByName(patch_status),
-                "new_games": ingest.game_rows(accepted),
-                "patches": patches.where(F.size("violations") == 0).select(*ingest.PATCH_COLUMNS),
-                "ids_used": _used_after(accepted, used),
-            },
-        )
-        batch.unpersist()
+        # Validated once per micro-batch; every output below reads the cached rows.
+        new = ingest.validated_new_games(batch.where(F.col("game_id").isNull()), db).persist()
+        patches = validate_game_records(batch.where(F.col("game_id").isNotNull()), db).persist()
+        try:
+            accepted = sequence_ids(
+                new.where(F.size("violations") == 0).drop("game_id"), ingest.EVENT_ORDER, "game_id", stored_max + used
+            )
+            new_status = new.select("record_id", "violations").join(
+                accepted.select("record_id", F.col("game_id").alias("_gid")), "record_id", "left"
+            ).select(
+                "record_id",
+                F.when(F.size("violations") == 0, F.lit(ingest.ACCEPTED)).otherwise(F.lit(ingest.REJECTED)).alias("status"),
+                F.col("_gid").alias("game_id"),
+                "violations",
+            )
+            patch_status = patches.select(
+                "record_id",
+                F.when(F.size("violations") == 0, F.lit(ingest.ACCEPTED)).otherwise(F.lit(ingest.REJECTED)).alias("status"),
+                "game_id",
+                "violations",
+            )
+            sink.write(
+                epoch,
+                {
+                    "status": new_status.unionByName(patch_status),
+                    "new_games": ingest.game_rows(accepted),
+                    "patches": patches.where(F.size("violations") == 0).select(*ingest.PATCH_COLUMNS),
+                    "ids_used": _used_after(accepted, used),
+                },
+            )
+        finally:
+            new.unpersist()
+            patches.unpersist()
 
     stream = read_feed(spark, feed_dir, S.GAME_INTAKE_SCHEMA, files_per_trigger)
     deduped = stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["record_id"])

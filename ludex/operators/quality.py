@@ -257,25 +257,59 @@ def _flag_unknown(df: DataFrame, column: str, parent: DataFrame, parent_key: str
     )
 
 
+REFERENCE_CHECKS = (
+    ("developer_id", "developer", "developer_id"),
+    ("engine_id", "game_engine", "engine_id"),
+    ("game_id", "game", "game_id"),
+    ("publisher_id", "publisher", "publisher_id"),
+)
+
+
 def check_references(records: DataFrame, db: Catalog) -> DataFrame:
     """Flag ids that point at no stored studio, publisher, engine or (for patches) game.
 
     Adds ``unknown`` (sorted column names) and ``reference_violations``.
+    The records' ids become (column, id) pairs that are checked with one
+    join against the union of the parents' keys, so all four lookups share
+    one probe and one join back; Spark may broadcast the distinct probes.
     """
+    if records.isStreaming:
+        return _check_references_per_column(records, db)
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("id")) for c, _, _ in REFERENCE_CHECKS])
+    )
+    probe = records.select("record_id", pairs.alias("_r")).select("record_id", "_r.column", "_r.id").where(
+        F.col("id").isNotNull()
+    )
+    parents = None
+    for column, table, key in REFERENCE_CHECKS:
+        keys = db.table(table).select(F.lit(column).alias("column"), F.col(key).alias("id"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    found = existing_keys(probe, ["column", "id"], parents).withColumn("_found", F.lit(True))
+    unknown = (
+        probe.join(found, ["column", "id"], "left")
+        .where(F.col("_found").isNull())
+        .groupBy("record_id")
+        .agg(F.array_sort(F.collect_set("column")).alias("_unknown"))
+    )
+    return (
+        records.join(unknown, "record_id", "left")
+        .withColumn("unknown", F.coalesce("_unknown", F.array().cast("array<string>")))
+        .drop("_unknown")
+        .withColumn("reference_violations", sorted_rules((F.size("unknown") > 0, S.RULE_UNKNOWN_REFERENCE)))
+    )
+
+
+def _check_references_per_column(records: DataFrame, db: Catalog) -> DataFrame:
+    """Stream-static form: one left join per referenced table."""
     out = records
-    checks = [
-        ("developer_id", db.developer, "developer_id"),
-        ("engine_id", db.game_engine, "engine_id"),
-        ("game_id", db.game, "game_id"),
-        ("publisher_id", db.publisher, "publisher_id"),
-    ]
-    for column, parent, key in checks:
-        out = _flag_unknown(out, column, parent, key, f"_unknown_{column}")
-    names = [F.when(F.col(f"_unknown_{c}"), F.lit(c)) for c, _, _ in checks]
+    for column, table, key in REFERENCE_CHECKS:
+        out = _flag_unknown(out, column, db.table(table), key, f"_unknown_{column}")
+    names = [F.when(F.col(f"_unknown_{c}"), F.lit(c)) for c, _, _ in REFERENCE_CHECKS]
     return (
         out.withColumn("unknown", F.array_compact(F.array(*names)))
         .withColumn("reference_violations", sorted_rules((F.size("unknown") > 0, S.RULE_UNKNOWN_REFERENCE)))
-        .drop(*[f"_unknown_{c}" for c, _, _ in checks])
+        .drop(*[f"_unknown_{c}" for c, _, _ in REFERENCE_CHECKS])
     )
 
 

@@ -98,3 +98,24 @@ def test_labels_and_required_on_every_record(spark, request, folder_fixture):
         missing = [c for c in ("developer_id", "publisher_id", "title")
                    if getattr(r, c) is None and (r.game_id is None or c in given)]
         assert g.missing == missing
+
+
+@pytest.mark.parametrize("folder_fixture", ["medium", "odd"])
+def test_references_on_every_record(spark, request, folder_fixture):
+    from ludex.sources.catalog import read_catalog
+
+    folder = request.getfixturevalue(folder_fixture)
+    db = read_catalog(spark, folder)
+    feed = quality.distinct_records(scan_feed(spark, folder, "game_intake"))
+    known = {
+        "developer_id": {r[0] for r in db.developer.select("developer_id").collect()},
+        "engine_id": {r[0] for r in db.game_engine.select("engine_id").collect()},
+        "game_id": {r[0] for r in db.game.select("game_id").collect()},
+        "publisher_id": {r[0] for r in db.publisher.select("publisher_id").collect()},
+    }
+    got = {r.record_id: r.unknown for r in quality.check_references(feed, db).collect()}
+    raw = feed.collect()
+    assert set(got) == {r.record_id for r in raw}
+    for r in raw:
+        expected = sorted(c for c, ids in known.items() if getattr(r, c) is not None and getattr(r, c) not in ids)
+        assert got[r.record_id] == expected, r.record_id

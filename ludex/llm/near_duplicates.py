@@ -11,10 +11,11 @@ edges from a hub are tried, and links are confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.llm.components import connected_components, cut_lineage
@@ -24,7 +25,7 @@ BINS = 512
 BANDS = 26
 BAND_ROWS = 5
 SKETCH_WORDS = BINS // 64
-HUB_GROWTH = 16
+HUB_GROWTH = 4
 
 
 def densify(signature: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -121,15 +122,12 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
 def _sketches_agree(percent: int):
     """Whether two one-bit sketches leave room for the wanted similarity.
 
-    Bits agree with probability (1 + s) / 2.  The allowance is five standard
-    deviations, wider for small sets, whose bins repeat few shingles.
+    Bits agree with probability (1 + s) / 2; four standard deviations below
+    that are allowed.
     """
     s = percent / 100
     differing = sum((F.bit_count(F.expr(f"l.bits[{k}] ^ h.bits[{k}]")) for k in range(SKETCH_WORDS)), F.lit(0))
-    room = 5 * F.sqrt(
-        F.lit((1 - s) * (1 + s) / 4 / BINS) + F.lit(s * (1 - s) / 4) / F.least("l.n", "h.n", F.lit(BINS))
-    )
-    return differing / F.lit(float(BINS)) <= F.lit((1 - s) / 2) + room
+    return differing <= int(BINS * ((1 - s) / 2 + 4 * ((1 - s) * (1 + s) / 4 / BINS) ** 0.5))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
@@ -143,7 +141,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     Copies with equal sets are merged first.  In every bucket the member that
     shares most buckets with others becomes the hub and is compared with the
     rest.  Buckets whose members still lie in several groups get more hubs,
-    sixteen times as many each round, until every such pair has been tried, so
+    four times as many each round, until every such pair has been tried, so
     no link is given up for speed.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Null and blank
@@ -166,12 +164,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
             F.first("bits").alias("bits"),
         )
     )
-    posts = nodes.select(F.col("set_key").alias("node"), F.explode("buckets").alias("bucket"))
+    posts = nodes.select(F.col("set_key").alias("node"), F.posexplode("buckets").alias("band", "bucket"))
     shared = posts.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = cut_lineage(posts.join(shared, "bucket"))
     degrees = members.groupBy("node").agg(F.sum("size").alias("degree"))
     facts = cut_lineage(
-        nodes.join(degrees, F.col("set_key") == F.col("node")).select("node", "degree", "first_id", "n", "bits")
+        nodes.join(degrees, F.col("set_key") == F.col("node")).select(
+            "node",
+            "degree",
+            "first_id",
+            "n",
+            "bits",
+            # Half of each bucket key is enough to tell whether two documents share it.
+            F.transform("buckets", lambda key: key.bitwiseAND(0x7FFFFFFF).cast("int")).alias("keys"),
+        )
     )
     links = _confirmed_links(docs, members, facts, width, percent)
 
@@ -203,28 +209,32 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
         .select(F.col("set_key").alias("node"), "shingles")
     )
     links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    groups = facts.select("node", F.col("node").alias("component"))
-    full = members.join(facts, "node").join(groups, "node")
+    full = members.join(facts, "node").withColumn("component", F.col("node"))
+    close = (F.col("l.n") * 100 >= F.col("h.n") * percent) & (F.col("h.n") * 100 >= F.col("l.n") * percent)
+    behind = (F.col("l.degree") < F.col("h.degree")) | (
+        (F.col("l.degree") == F.col("h.degree")) & (F.col("l.node") > F.col("h.node"))
+    )
+    # A pair that shares several buckets is tried in the first of them only.
+    first_shared = reduce(
+        Column.__and__, [F.expr(f"l.band <= {k} or l.keys[{k}] <> h.keys[{k}]") for k in range(BANDS - 1)]
+    )
     done, hubs = 0, 1
     while True:
-        ranked = full.withColumn(
-            "place", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("degree"), "node"))
-        ).where(F.col("place") <= hubs)
-        close = (F.col("l.n") * 100 >= F.col("h.n") * percent) & (F.col("h.n") * 100 >= F.col("l.n") * percent)
+        by_rank = Window.partitionBy("bucket").orderBy(F.desc("degree"), "node")
+        ranked = full.withColumn("place", F.row_number().over(by_rank)).where(F.col("place") <= hubs)
         pairs = (
             full.alias("l")
             .join(
                 ranked.where(F.col("place") > done).alias("h"),
                 (F.col("l.bucket") == F.col("h.bucket"))
                 & (F.col("l.component") != F.col("h.component"))
+                & behind
                 & close
-                & _sketches_agree(percent),
+                & _sketches_agree(percent)
+                & first_shared,
             )
-            .select(F.least("l.node", "h.node").alias("a"), F.greatest("l.node", "h.node").alias("b"))
-            .distinct()
+            .select(F.col("l.node").alias("a"), F.col("h.node").alias("b"))
         )
-        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         common = F.size(F.array_intersect("x.shingles", "y.shingles"))
         union = F.size("x.shingles") + F.size("y.shingles") - common
         new = (
@@ -234,7 +244,6 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
             .select("a", "b")
         )
         links = cut_lineage(links.union(new))
-        tried = tried.union(pairs)
         done, hubs = hubs, hubs * HUB_GROWTH
         groups = connected_components(links)
         full = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ludex.llm.decontamination import leaked_passages
 from ludex.llm.near_duplicates import near_duplicates
+from ludex.llm.nearest_vectors import nearest_vectors
 from ludex.llm.packing import pack_documents
 from ludex.llm.quality_classifier import fit_quality_model, score_quality
 from ludex.llm.secret_spans import secret_report
@@ -84,6 +85,11 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return leaked_passages(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
 
 
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    return nearest_vectors(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact size of every document in bytes and tokens."""
     return document_token_counts(read(spark, sf_dir, "documents"), tokenizer_json())

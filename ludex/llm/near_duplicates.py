@@ -25,7 +25,7 @@ BINS = 512
 BANDS = 26
 BAND_ROWS = 5
 SKETCH_WORDS = BINS // 64
-HUB_GROWTH = 4
+HUB_GROWTH = 8
 
 
 def densify(signature: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     Copies with equal sets are merged first.  In every bucket the member that
     shares most buckets with others becomes the hub and is compared with the
     rest.  Buckets whose members still lie in several groups get more hubs,
-    four times as many each round, until every such pair has been tried, so
+    eight times as many each round, until every such pair has been tried, so
     no link is given up for speed.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Null and blank
@@ -209,7 +209,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
         .select(F.col("set_key").alias("node"), "shingles")
     )
     links = spark.createDataFrame([], "a long, b long")
-    full = members.join(facts, "node").withColumn("component", F.col("node"))
+    open_rows = members.select("node", "bucket", "band", F.col("node").alias("component"))
     close = (F.col("l.n") * 100 >= F.col("h.n") * percent) & (F.col("h.n") * 100 >= F.col("l.n") * percent)
     behind = (F.col("l.degree") < F.col("h.degree")) | (
         (F.col("l.degree") == F.col("h.degree")) & (F.col("l.node") > F.col("h.node"))
@@ -218,8 +218,9 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
     first_shared = reduce(
         Column.__and__, [F.expr(f"l.band <= {k} or l.keys[{k}] <> h.keys[{k}]") for k in range(BANDS - 1)]
     )
-    done, hubs = 0, 1
+    done, hubs, groups = 0, 1, None
     while True:
+        full = open_rows.join(facts, "node")
         by_rank = Window.partitionBy("bucket").orderBy(F.desc("degree"), "node")
         ranked = full.withColumn("place", F.row_number().over(by_rank)).where(F.col("place") <= hubs)
         pairs = (
@@ -243,20 +244,22 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
             .where(common * 100 >= union * percent)
             .select("a", "b")
         )
-        links = cut_lineage(links.union(new))
+        new = cut_lineage(new)
         done, hubs = hubs, hubs * HUB_GROWTH
-        groups = connected_components(links)
-        full = (
-            members.join(facts, "node")
-            .join(groups, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
+        if groups is None or not new.isEmpty():
+            links = links.union(new)
+            groups = connected_components(links)
+        rows = members.join(groups, "node", "left").select(
+            "node", "bucket", "band", F.coalesce("component", "node").alias("component")
         )
         open_buckets = (
-            full.groupBy("bucket")
+            rows.groupBy("bucket")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_members"))
             .where((F.col("low") != F.col("high")) & (F.col("n_members") > done))
             .select("bucket")
         )
-        full = cut_lineage(full.join(open_buckets, "bucket", "left_semi"))
-        if full.isEmpty():
+        # Buckets only ever close, so the next round looks at what is still open.
+        members = cut_lineage(rows.join(open_buckets, "bucket", "left_semi").drop("component"))
+        open_rows = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if members.isEmpty():
             return links

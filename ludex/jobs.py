@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from ludex import schema as S
 from ludex.operators import analyses, approx, hierarchy, ingest, lookups, market, monitoring, predict, quality, reports, scoring
 from ludex.operators.ids import first_by_id
-from ludex.sources.catalog import Catalog, read_catalog, scan_feed
+from ludex.sources.catalog import Catalog, read_catalog, scan_feed, stored_version, table_path
 
 
-_CATALOGS: dict[tuple[str, str], Catalog] = {}
+_CATALOGS: dict[tuple[str, str], tuple[list, Catalog]] = {}
 
 
 def _db(spark: SparkSession, root: str) -> Catalog:
-    """The catalogue under ``root``; stored tables are immutable, so readers are reused per session."""
+    """The catalogue under ``root``; a session reuses its readers until a table is rewritten."""
     key = (spark.sparkContext.applicationId, root)
-    if key not in _CATALOGS:
-        _CATALOGS[key] = read_catalog(spark, root)
-    return _CATALOGS[key]
+    versions = [stored_version(spark, table_path(root, table)) for table in S.CATALOG_TABLES]
+    if key not in _CATALOGS or _CATALOGS[key][0] != versions:
+        _CATALOGS[key] = versions, read_catalog(spark, root)
+    return _CATALOGS[key][1]
 
 
 # ------------------------------------------------------------------ reports

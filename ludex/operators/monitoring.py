@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LATE_AFTER_SECONDS = 86_400
+LATE_AFTER_MICROS = 86_400_000_000
 SUMMARY_COLUMNS = ("batch_id", "records", "redelivered", "late_records", "new_games", "patches", "max_delay_seconds")
 
 
-def delay_seconds(received: Column, changed: Column) -> Column:
-    """Whole seconds from event time to arrival, rounded down."""
-    micros = F.unix_micros(received) - F.unix_micros(changed)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+def delay_micros(received: Column, changed: Column) -> Column:
+    """Microseconds from event time to arrival."""
+    return F.unix_micros(received) - F.unix_micros(changed)
 
 
 def per_record(feed: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def per_record(feed: DataFrame) -> DataFrame:
     return feed.groupBy("batch_id", "record_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("game_id", ignorenulls=True).alias("game_id"),
-        F.max(delay_seconds(F.col("received_at"), F.col("changed_at"))).alias("delay"),
+        F.max(delay_micros(F.col("received_at"), F.col("changed_at"))).alias("delay"),
     )
 
 
@@ -29,10 +28,10 @@ def summarise_batches(records: DataFrame) -> DataFrame:
     return records.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"),
         (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
-        F.count(F.when(F.col("delay") > LATE_AFTER_SECONDS, 1)).alias("late_records"),
+        F.count(F.when(F.col("delay") > LATE_AFTER_MICROS, 1)).alias("late_records"),
         F.count(F.when(F.col("game_id").isNull(), 1)).alias("new_games"),
         F.count(F.when(F.col("game_id").isNotNull(), 1)).alias("patches"),
-        F.max("delay").alias("max_delay_seconds"),
+        F.floor(F.max("delay") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
     ).select(*SUMMARY_COLUMNS)
 
 

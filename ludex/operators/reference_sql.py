@@ -197,14 +197,14 @@ FROM r GROUP BY tier
 INTAKE_BATCH_SUMMARY = """
 WITH r AS (
   SELECT batch_id, record_id, count(*) AS copies, any_value(game_id) AS game_id,
-         max(CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT)) AS delay
+         max(epoch_us(received_at) - epoch_us(changed_at)) AS delay
   FROM game_intake GROUP BY batch_id, record_id
 )
 SELECT batch_id, count(*) AS records, CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
-       count(*) FILTER (WHERE delay > 86400) AS late_records,
+       count(*) FILTER (WHERE delay > 86400000000) AS late_records,
        count(*) FILTER (WHERE game_id IS NULL) AS new_games,
        count(*) FILTER (WHERE game_id IS NOT NULL) AS patches,
-       max(delay) AS max_delay_seconds
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM r GROUP BY batch_id
 """
 

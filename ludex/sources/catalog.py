@@ -39,15 +39,23 @@ def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-_VERIFIED: set[tuple[str, str, str]] = set()
+_VERIFIED: set[tuple] = set()
+
+
+def stored_version(spark: SparkSession, path: str) -> tuple:
+    """Time of the last change, bytes and number of files of a stored table; differs once it is rewritten."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    content = files.getContentSummary(location)
+    return files.getFileStatus(location).getModificationTime(), content.getLength(), content.getFileCount()
 
 
 def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Fail when a declared column is missing or has an incompatible stored type.
 
-    Stored tables are immutable, so each (session, path, schema) is checked once.
+    Each session checks a table once, and again after it was rewritten.
     """
-    memo = (spark.sparkContext.applicationId, path, declared.json())
+    memo = (spark.sparkContext.applicationId, path, stored_version(spark, path), declared.json())
     if memo in _VERIFIED:
         return
     stored = spark.read.parquet(path).schema

@@ -16,6 +16,7 @@ from ludex.llm.near_duplicates import near_duplicates
 from ludex.llm.nearest_vectors import nearest_vectors
 from ludex.llm.packing import pack_documents
 from ludex.llm.quality_classifier import fit_quality_model, score_quality
+from ludex.llm.repeated_passages import remove_repeats
 from ludex.llm.secret_spans import secret_report
 from ludex.llm.sharding import deal_into_shards
 from ludex.llm.token_counts import document_token_counts
@@ -93,3 +94,8 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact size of every document in bytes and tokens."""
     return document_token_counts(read(spark, sf_dir, "documents"), tokenizer_json())
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return remove_repeats(read(spark, sf_dir, "documents"))

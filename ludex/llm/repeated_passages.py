@@ -142,14 +142,12 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["whole", "shift", "copies", "string"])
 
-    # Repeated rows share a key; any one of them serves.
-    strings = (
+    # Rows that share a key are compared twice, which is right: all they hold is repeated.
+    strings = cut_lineage(
         docs.join(wanted, "key")
         .select("text", "kinds")
         .mapInArrow(compare, "whole long, shift int, copies long, string long")
-        .dropDuplicates(["whole", "shift"])
     )
-    strings = cut_lineage(strings)
     again = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
     shifts = strings.join(again, "string").groupBy("whole").agg(F.collect_list("shift").alias("shifts"))
 

@@ -149,18 +149,17 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
         .mapInArrow(compare, "whole long, shift int, copies long, string long")
     )
     again = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    shifts = strings.join(again, "string").groupBy("whole").agg(F.collect_list("shift").alias("shifts"))
+    # A zone is shorter than a string, so its first and last repeated ones cover all between them.
+    edges = strings.join(again, "string").groupBy("whole").agg(F.min("shift").alias("low"), F.max("shift").alias("high"))
 
     spans = (
         repeated.where("not differs")
         .select("key", "start", F.expr("start + size - 1").alias("last"))
         .union(
             repeated.where("differs")
-            .join(shifts, "whole")
-            .select("key", F.explode(F.transform("shifts", lambda s: F.col("start") + s)).alias("start"))
-            .select("key", "start", F.col("start").alias("last"))
+            .join(edges, "whole")
+            .select("key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("last"))
         )
-        .distinct()
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "last")).alias("spans"))
     )

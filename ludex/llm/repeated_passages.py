@@ -1,11 +1,14 @@
 """Removing long passages that occur more than once in a corpus.
 
 A byte goes if a string of 400 bytes that covers it also starts somewhere else.
-Comparing every such string would mean one row per byte.  Instead each text is
-cut into zones at points chosen by its content alone, so that equal passages are
-cut alike; a zone whose text is repeated as a whole needs no closer look, and
-one whose inner part is unique cannot hold a repeat.  Only the zones in between,
-at the edges of repeated passages, are compared string by string.
+A full suffix array would need a row per byte.  A difference cover needs fewer:
+it samples positions of every text so that any two places have a common
+distance, below the cover's period, at which both are sampled.  Equal strings
+therefore meet in two sampled suffixes.  These are named by hashes of the part
+that all strings through them share and of all that such strings can reach, and
+sorted by their names.  Neighbours in that order tell which strings are surely
+repeated, and which surely not; only the starts in between, at the edges of
+repeated passages, are merged in one by one.
 """
 
 from __future__ import annotations
@@ -19,49 +22,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.components import cut_lineage
-from ludex.llm.text_kernels import RangeHasher, text_chunks
+from ludex.llm.text_kernels import RangeHasher, mix, text_chunks
 
 LENGTH = 400
-GRAM = 16
-REACH = 128
-#: Part of a zone's text that every string starting in the zone contains.
-CORE = LENGTH - REACH + 1
-
-
-def anchors(hasher: RangeHasher, n: int) -> np.ndarray:
-    """For every position, the place of the smallest hash among the next ``REACH`` grams."""
-    at = np.arange(n - GRAM + 1)
-    grams = hasher(at, at + GRAM)
-    # The low bits hold the position, so that ties go to the leftmost gram.
-    low = np.uint64((1 << 32) - 1)
-    best = (grams & ~low) | at.astype(np.uint64)
-    width = 1
-    while width < REACH:
-        best = np.minimum(best[:-width], best[width:])
-        width *= 2
-    return (best & low).astype(np.int64)
-
-
-def zones(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Cut the starts of all strings of ``length`` bytes into zones: row, first start, count, core and whole hash."""
-    n = len(data)
+#: Every distance from 0 to 90 is the difference of two of these positions, modulo 91.
+PERIOD = 91
+COVER = (0, 1, 3, 9, 27, 49, 56, 61, 77, 81)
+#: How far before a sampled position the strings start that meet others there.
+BACK = PERIOD - 1
+#: Bytes from a sampled position on that all those strings hold.
+CORE = LENGTH - BACK
+
+SURE, OPEN = 1, 2
+
+
+def sampled_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, position, core name and whole name of every sampled suffix that a string of full length can meet."""
+    covered = np.zeros(PERIOD, dtype=bool)
+    covered[list(COVER)] = True
     sizes = np.diff(offsets)
-    if n < length or not (sizes >= length).any():
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    counts = np.where(sizes >= LENGTH, sizes - CORE + 1, 0)
+    row = np.repeat(np.arange(len(sizes)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    chosen = covered[place % PERIOD]
+    row, place = row[chosen], place[chosen]
     hasher = RangeHasher(data)
-    anchor = anchors(hasher, n)
-    rows = np.flatnonzero(sizes >= length)
-    counts = sizes[rows] - length + 1
-    ends = np.cumsum(counts)
-    starts = np.arange(ends[-1]) + np.repeat(offsets[rows] - (ends - counts), counts)
-    owner = np.repeat(rows, counts)
-    new = np.concatenate(([True], (anchor[starts[1:]] != anchor[starts[:-1]]) | (owner[1:] != owner[:-1])))
-    first = np.flatnonzero(new)
-    size = np.diff(np.append(first, len(starts)))
-    begin, row = starts[first], owner[first]
-    middle = anchor[begin]
-    core = hasher(middle, middle + CORE)
-    return row, begin - offsets[row], size, core, hasher(begin, begin + size - 1 + length)
+    at = offsets[row] + place
+    before = np.minimum(place, BACK)
+    whole = hasher(at - before, np.minimum(at + LENGTH, offsets[row + 1]))
+    # Windows cut short by the start of a text are alike only if cut at the same distance.
+    return row, place, hasher(at, at + CORE), mix(whole + before.astype(np.uint64))
+
+
+def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark sorted suffixes that share a name with the one before or after them.
+
+    ``SURE``: a neighbour has the same whole name, so all strings through here
+    are repeated.  ``OPEN``: a neighbour shares the core only, so the strings
+    have to be compared.  One neighbour of the first and last suffix of a
+    partition is out of sight; they count as open, which is always safe.
+    """
+
+    def marked(key, place, core, whole, same_core, same_whole):
+        differs = same_core & ~same_whole
+        flags = SURE * (same_whole[:-1] | same_whole[1:]) + OPEN * (differs[:-1] | differs[1:])
+        found = np.flatnonzero(flags)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key[found]), pa.array(place[found] * 4 + flags[found])], names=["key", "mark"]
+        )
+
+    held = None
+    unseen = (np.array([True]), np.array([False]))
+    link = unseen
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        if held is not None:
+            columns = [np.concatenate(pair) for pair in zip(held, columns)]
+        core, whole = columns[2:]
+        same_core = np.concatenate((link[0], core[1:] == core[:-1]))
+        same_whole = np.concatenate((link[1], same_core[1:] & (whole[1:] == whole[:-1])))
+        # The last suffix waits for its neighbour in the next batch.
+        yield marked(*(column[:-1] for column in columns), same_core, same_whole)
+        held, link = [column[-1:] for column in columns], (same_core[-1:], same_whole[-1:])
+    if held is not None:
+        yield marked(*held, *(np.concatenate(pair) for pair in zip(link, unseen)))
+
+
+def _covered(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in any of the closed intervals."""
+    change = np.bincount(first, minlength=n + 1) - np.bincount(last + 1, minlength=n + 1)
+    return np.cumsum(change[:n]) > 0
+
+
+def starts_through(marks: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the strings that meet others at each marked position of texts from ``begin`` to ``end``."""
+    at = begin + (marks >> 2)
+    return np.maximum(at - BACK, begin), np.minimum(at, end - LENGTH)
+
+
+def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key, start and hash of every string that its text's marks leave open."""
+    for batch in batches:
+        for row, data, offsets in text_chunks(batch.column(1)):
+            lists = batch.column(2).slice(row, len(offsets) - 1)
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            marks = lists.flatten().to_numpy(zero_copy_only=False)
+            wanted = (marks & OPEN) > 0
+            marks, owner = marks[wanted], owner[wanted]
+            first, last = starts_through(marks, offsets[owner], offsets[owner + 1])
+            at = np.flatnonzero(_covered(first, last, len(data)))
+            owner = np.searchsorted(offsets, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(owner + row)),
+                    pa.array(at - offsets[owner]),
+                    pa.array(RangeHasher(data)(at, at + LENGTH).view(np.int64)),
+                ],
+                names=["key", "start", "string"],
+            )
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +132,11 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[np.concatenate(([0], gap + 1))], reach[np.concatenate((gap, [len(reach) - 1]))]
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def repeated_runs(n_bytes: int, marks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximal runs of a text that repeated strings cover, from its marks and single repeated starts."""
+    first, last = starts_through(marks[(marks & SURE) > 0], np.int64(0), np.int64(n_bytes))
+    first, last = np.concatenate((first, starts)), np.concatenate((last, starts))
+    return merged(first, last + LENGTH) if len(first) else (first, last)
 
 
 def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -94,94 +157,53 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.xxhash64("doc_id", text).alias("key"), F.col("doc_id").cast("long"), text.alias("text"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1)):
-                row, start, size, core, whole = zones(data, offsets)
+                row, place, core, whole = sampled_suffixes(data, offsets)
                 key = batch.column(0).take(pa.array(row + first))
-                columns = [key, pa.array(start), pa.array(size.astype(np.int32)), _signed(core), _signed(whole)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "start", "size", "core", "whole"])
-
-    every = docs.select("key", "text").mapInArrow(cut, "key long, start long, size int, core long, whole long")
-    cores = (
-        every.groupBy("core")
-        .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-        .where("n > 1")
-        .select("core", (F.col("low") != F.col("high")).alias("differs"))
-    )
-    repeated = cut_lineage(every.join(cores, "core").select("key", "start", "size", "whole", "differs"))
-
-    # Zones with equal text behave alike, so one of each kind is compared for all of them.
-    kinds = (
-        repeated.where("differs")
-        .groupBy("whole")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("one"))
-        .select("one.*", "whole", "copies")
+                names = [pa.array(name.view(np.int64)) for name in (core, whole)]
+                yield pa.RecordBatch.from_arrays([key, pa.array(place), *names], names=["key", "place", "core", "whole"])
+
+    # Ranges over all columns also split a name that very many suffixes share.
+    order = ["core", "whole", "key", "place"]
+    suffixes = docs.select("key", "text").mapInArrow(sample, "key long, place long, core long, whole long")
+    marks = (
+        suffixes.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(compare_neighbours, "key long, mark long")
+        .groupBy("key")
+        .agg(F.collect_list("mark").alias("marks"))
     )
-    wanted = kinds.groupBy("key").agg(F.collect_list(F.struct("start", "size", "whole", "copies")).alias("kinds"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            for first, data, offsets in text_chunks(batch.column(0), 1 << 19):
-                hasher = RangeHasher(data)
-                part = lists.slice(first, len(offsets) - 1)
-                kind = part.flatten()
-                start, size, whole, copies = (
-                    kind.field(k).to_numpy(zero_copy_only=False) for k in range(4)
-                )
-                start = start + np.repeat(offsets[:-1], part.value_lengths().to_numpy(zero_copy_only=False))
-                ends = np.cumsum(size, dtype=np.int64)
-                shift = np.arange(ends[-1]) - np.repeat(ends - size, size)
-                at = np.repeat(start, size) + shift
-                columns = [
-                    pa.array(np.repeat(whole, size)),
-                    pa.array(shift.astype(np.int32)),
-                    pa.array(np.repeat(copies, size)),
-                    _signed(hasher(at, at + LENGTH)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["whole", "shift", "copies", "string"])
+    marks = cut_lineage(marks)
 
     # Rows that share a key are compared twice, which is right: all they hold is repeated.
-    strings = cut_lineage(
-        docs.join(wanted, "key")
-        .select("text", "kinds")
-        .mapInArrow(compare, "whole long, shift int, copies long, string long")
-    )
-    again = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    # A zone is shorter than a string, so its first and last repeated ones cover all between them.
-    edges = strings.join(again, "string").groupBy("whole").agg(F.min("shift").alias("low"), F.max("shift").alias("high"))
-
-    spans = (
-        repeated.where("not differs")
-        .select("key", "start", F.expr("start + size - 1").alias("last"))
-        .union(
-            repeated.where("differs")
-            .join(edges, "whole")
-            .select("key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("last"))
-        )
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "last")).alias("spans"))
+    some_open = F.exists("marks", lambda mark: mark.bitwiseAND(OPEN) > 0)
+    strings = (
+        docs.join(marks.where(some_open), "key")
+        .select("key", "text", "marks")
+        .mapInArrow(open_strings, "key long, start long, string long")
     )
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    starts = strings.join(again, "string").groupBy("key").agg(F.collect_list("start").alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, dtype=np.int64)
         for batch in batches:
             out = []
-            for text, found in zip(batch.column(1), batch.column(2)):
+            for text, *found in zip(*batch.columns[1:]):
                 raw = text.as_py().encode()
-                removed = runs = 0
-                kept = raw
-                if found.is_valid:
-                    start, last = (found.values.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                    low, high = merged(start, last + LENGTH)
-                    runs, removed = len(low), int((high - low).sum())
-                    edges = [0, *np.column_stack([low, high]).ravel().tolist(), len(raw)]
-                    kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((len(raw), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
-            columns = [batch.column(0), *(pa.array(column) for column in zip(*out))]
-            yield pa.RecordBatch.from_arrays(columns[: len(names)], names=names)
+                marks, starts = (f.values.to_numpy(zero_copy_only=False) if f.is_valid else none for f in found)
+                low, high = repeated_runs(len(raw), marks, starts)
+                edges = [0, *np.column_stack([low, high]).ravel().tolist(), len(raw)]
+                kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((len(raw), len(raw) - len(kept), len(low), hashlib.sha256(kept).hexdigest(), kept))
+            if out:
+                columns = [batch.column(0), *(pa.array(column) for column in zip(*out))]
+                yield pa.RecordBatch.from_arrays(columns[: len(names)], names=names)
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     schema += ", kept binary" if keep_text else ""
     names = [field.split()[0] for field in schema.split(", ")]
-    return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(remove, schema)
+    found = marks.join(starts, "key", "left")
+    return docs.join(found, "key", "left").select("doc_id", "text", "marks", "starts").mapInArrow(remove, schema)

@@ -181,7 +181,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     some_open = F.exists("marks", lambda mark: mark.bitwiseAND(OPEN) > 0)
     strings = (
         docs.join(marks.where(some_open), "key")
-        .select("key", "text", "marks")
+        # The same columns as in the last join, so that both share one shuffle of the texts.
+        .select("key", "text", "marks", "doc_id")
         .mapInArrow(open_strings, "key long, start long, string long")
     )
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")

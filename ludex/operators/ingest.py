@@ -130,16 +130,28 @@ def ingest_game_intake(db: Catalog, feed: DataFrame) -> GameIntake:
     return GameIntake(status, db.game.unionByName(new_games), quarantine, new_games)
 
 
-def merge_game_patches(db: Catalog, feed: DataFrame) -> GameIntake:
+def merge_game_patches(db: Catalog, feed: DataFrame, answers: DataFrame | None = None) -> GameIntake:
     """Upsert valid patches: per game and column, the latest valid change wins.
 
     "Latest" is by ``changed_at`` then ``record_id``, so arrival order and
     lateness do not matter.  One aggregation per game computes every
     column's winner (``max_by`` over a conditional ordering), combining a
     hot game's patches map-side.  A patch with any violation changes nothing.
+
+    ``answers`` (``record_id``, ``status``) names patches that ``db`` already
+    went through.  They are not applied again, but a late patch still loses
+    to a newer one among them.
     """
     checked = validate_game_records(patch_records(feed), db)
-    merged = apply_patches(db.game, checked.where(_no_violations()))
+    if answers is None:
+        valid = checked.where(_no_violations())
+    else:
+        earlier = answers.select("record_id", F.col("status").alias("_earlier"))
+        known = checked.join(earlier, "record_id", "left").checkpoint()
+        checked = known.where(F.col("_earlier").isNull()).drop("_earlier")
+        in_force = known.where(F.coalesce(F.col("_earlier") == ACCEPTED, _no_violations()))
+        valid = compact_patches(in_force).checkpoint().join(earlier, "record_id", "left_anti")
+    merged = apply_patches(db.game, valid)
     status = checked.select(
         "record_id",
         F.when(_no_violations(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),

@@ -1,15 +1,19 @@
 """Jobs that write: loads, updates, published views and report refreshes.
 
-Each writing job derives its output from a base catalogue folder and
-commits it as a new version in a store (:mod:`ludex.sources.store`):
-changed tables are written first, then a manifest of the whole set, then
-one marker that switches readers over.  The version name is a digest of
-the job and its inputs, so a rerun after a stop recomputes the same ids
-into the same folder and publishes once; a rerun after a completed run
-just reads the committed result.
-
-The store lives under the session's ``spark.checkpoint.dir`` unless the
-caller names another shared folder.
+Each writing job commits its output as a new version in a store
+(:mod:`ludex.sources.store`): changed tables are written first, then a
+manifest of the whole set, then one marker that switches readers over.
+
+With a store named by the caller (``out``), loads build on each other: each
+starts from the tables that the store shows at that time, or from the given
+folder if it is still empty, and handles only feed records without an answer
+so far.  Without one, each call starts from the given folder, and its version
+goes to a store under the session's ``spark.checkpoint.dir``.
+
+The version name is a digest of the job, its parameters and the state of the
+files that it starts from.  So a rerun after a stop writes the same ids into
+the same folder and publishes once, and changed files are never mistaken for
+those of an earlier run.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +35,7 @@ from ludex.operators.ids import first_by_id
 from ludex.operators.quality import existing_keys
 from ludex.session import checkpoint_root
 from ludex.sources import store
-from ludex.sources.catalog import Catalog, read_catalog, scan_feed, table_path
+from ludex.sources.catalog import Catalog, read_catalog, scan_feed, stored_version, table_path
 
 
 def default_store(spark: SparkSession) -> str:
@@ -60,18 +65,73 @@ def _base_tables(root: str) -> dict[str, list[str]]:
     return {t: [table_path(root, t)] for t in S.CATALOG_TABLES}
 
 
-def _commit(spark: SparkSession, out: str, version: str, root: str, build) -> dict[str, list[str]]:
-    """Build and commit ``version`` unless it is already published; return its manifest.
+def state_of(spark: SparkSession, *paths: str) -> list[tuple]:
+    """Names and states of stored tables; differs once one of them is rewritten or grows."""
+    return [(path, stored_version(spark, path)) for path in paths]
+
+
+@dataclass(frozen=True)
+class Start:
+    """What a load builds on: the folders of every table, and a name for their state."""
+
+    tables: dict[str, list[str]]
+    state: object
+    db: Catalog
+
+
+def published_catalog(spark: SparkSession, out: str) -> Catalog:
+    """The catalogue that the store ``out`` shows at present."""
+    tables = store.manifest(spark, out, store.current_version(spark, out))
+    return Catalog(**{t: read_table(spark, tables, t) for t in S.CATALOG_TABLES})
+
+
+def starting_point(spark: SparkSession, root: str, out: str | None) -> Start:
+    """Current tables of the named store, or those of ``root`` if there is no store or it is empty."""
+    version = out and store.current_version(spark, out)
+    if version:
+        return Start(store.manifest(spark, out, version), version, published_catalog(spark, out))
+    tables = _base_tables(root)
+    return Start(tables, state_of(spark, *(path for paths in tables.values() for path in paths)), read_catalog(spark, root))
+
+
+def _commit(spark: SparkSession, out: str, version: str, base: dict[str, list[str]], build) -> dict[str, list[str]]:
+    """Build and commit ``version``, or show it again if it was published before; return its manifest.
 
     ``build`` returns ``(replaced tables, appended rows)``.
     """
     checkpoint_root(spark)
-    if not store.is_published(spark, out, version):
+    if store.is_published(spark, out, version):
+        store.publish(spark, out, version)
+    else:
         written, appended = build()
-        store.commit_version(spark, out, version, written, _base_tables(root), appended)
+        store.commit_version(spark, out, version, written, base, appended)
     return store.manifest(spark, out, version)
 
 
+def _load_feed(
+    spark: SparkSession, root: str, out: str | None, feed: str, status: str, key: str, build, handled: str = "true"
+) -> dict[str, list[str]]:
+    """Handle the records of ``feed`` that table ``status`` does not answer yet; return the resulting tables.
+
+    ``handled`` is a condition for the records that the load is meant for.
+    ``build`` takes the catalogue, the feed and the earlier answers (None at
+    first) and returns ``(replaced tables, appended rows)``.
+    """
+    start = starting_point(spark, root, out)
+    records = scan_feed(spark, root, feed).where(handled)
+    answers = read_table(spark, start.tables, status) if status in start.tables else None
+    if answers is not None and records.join(answers, key, "left_anti").isEmpty():
+        return start.tables
+    version = version_name(status, start.state, state_of(spark, table_path(root, feed)))
+    return _commit(
+        spark, out or default_store(spark), version, start.tables, lambda: build(start.db, records, answers)
+    )
+
+
+def unanswered(records: DataFrame, answers: DataFrame | None, key: str) -> DataFrame:
+    return records if answers is None else records.join(answers, key, "left_anti")
+
+
 def read_table(spark: SparkSession, tables: dict[str, list[str]], name: str) -> DataFrame:
     """Read one table of a committed set (all of its folders)."""
     if name in S.CATALOG:
@@ -83,72 +143,64 @@ def read_table(spark: SparkSession, tables: dict[str, list[str]], name: str) ->
 
 def ingest_game_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append accepted new games, quarantine the rest; returns the per-record status."""
-    out = out or default_store(spark)
-    version = version_name("ingest_game_intake", root)
 
-    def build():
-        db = read_catalog(spark, root)
-        result = ingest.ingest_game_intake(db, scan_feed(spark, root, "game_intake"))
-        return (
-            {"game_intake_status": result.status, "game_intake_quarantine": result.quarantine},
-            {"game": result.new_games},
-        )
-
-    tables = _commit(spark, out, version, root, build)
+    def build(db, feed, answers):
+        result = ingest.ingest_game_intake(db, unanswered(feed, answers, "record_id"))
+        return {}, {
+            "game": result.new_games,
+            "game_intake_status": result.status,
+            "game_intake_quarantine": result.quarantine,
+        }
+
+    tables = _load_feed(
+        spark, root, out, "game_intake", "game_intake_status", "record_id", build, "game_id is null"
+    )
     return read_table(spark, tables, "game_intake_status")
 
 
 def merge_game_patches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the game table with valid patches applied; returns the merged games."""
-    out = out or default_store(spark)
-    version = version_name("merge_game_patches", root)
 
-    def build():
-        db = read_catalog(spark, root)
-        result = ingest.merge_game_patches(db, scan_feed(spark, root, "game_intake"))
-        return {"game": result.games, "game_patch_status": result.status, "game_patch_quarantine": result.quarantine}, {}
+    def build(db, feed, answers):
+        result = ingest.merge_game_patches(db, feed, answers)
+        return {"game": result.games}, {"game_patch_status": result.status, "game_patch_quarantine": result.quarantine}
 
-    tables = _commit(spark, out, version, root, build)
+    tables = _load_feed(
+        spark, root, out, "game_intake", "game_patch_status", "record_id", build, "game_id is not null"
+    )
     return read_table(spark, tables, "game")
 
 
 def ingest_listing_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append accepted storefront listings and flag subscription games; returns the status."""
-    out = out or default_store(spark)
-    version = version_name("ingest_listing_intake", root)
 
-    def build():
-        db = read_catalog(spark, root)
-        result = ingest.ingest_listing_intake(db, scan_feed(spark, root, "listing_intake"))
+    def build(db, feed, answers):
+        result = ingest.ingest_listing_intake(db, unanswered(feed, answers, "record_id"))
         # New listings are appended; the day-one subscription flag changes
         # existing game rows, so the game table is rewritten.
-        return (
-            {
-                "game": result.games,
-                "listing_intake_status": result.status,
-                "listing_intake_quarantine": result.quarantine,
-            },
-            {"listing": result.new_listings},
-        )
+        return {"game": result.games}, {
+            "listing": result.new_listings,
+            "listing_intake_status": result.status,
+            "listing_intake_quarantine": result.quarantine,
+        }
 
-    tables = _commit(spark, out, version, root, build)
+    tables = _load_feed(spark, root, out, "listing_intake", "listing_intake_status", "record_id", build)
     return read_table(spark, tables, "listing_intake_status")
 
 
 def register_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Register games all-or-nothing per request; returns the per-request outcome."""
-    out = out or default_store(spark)
-    version = version_name("register_games", root)
 
-    def build():
-        db = read_catalog(spark, root)
-        result = ingest.register_games(db, scan_feed(spark, root, "registration_request"))
-        return (
-            {"registration_status": result.status},
-            {"game": result.new_games, "game_genre": result.new_links, "listing": result.new_listings},
-        )
+    def build(db, feed, answers):
+        result = ingest.register_games(db, unanswered(feed, answers, "request_id"))
+        return {}, {
+            "game": result.new_games,
+            "game_genre": result.new_links,
+            "listing": result.new_listings,
+            "registration_status": result.status,
+        }
 
-    tables = _commit(spark, out, version, root, build)
+    tables = _load_feed(spark, root, out, "registration_request", "registration_status", "request_id", build)
     return read_table(spark, tables, "registration_status")
 
 
@@ -162,35 +214,39 @@ def update_games_by_title(
     """
     from ludex.functions.names import fold_key, fold_literal
 
-    out = out or default_store(spark)
-    db = read_catalog(spark, root)
-    version = version_name("update_where", root, title, sorted(values.items()))
+    start = starting_point(spark, root, out)
+    games = start.db.game
+    version = version_name("update_where", start.state, title, sorted(values.items()))
     if title is None:
-        title = first_by_id(db.game, "game_id", "title")
+        title = first_by_id(games, "game_id", "title")
     match = fold_key("title") == fold_literal(title)
-    updated = ingest.update_where(db.game, match, values).select(*S.GAME.columns)
-    tables = _commit(spark, out, version, root, lambda: ({"game": updated}, {}))
+    updated = ingest.update_where(games, match, values).select(*S.GAME.columns)
+    tables = _commit(spark, out or default_store(spark), version, start.tables, lambda: ({"game": updated}, {}))
     return read_table(spark, tables, "game")
 
 
 def append_rows(spark: SparkSession, root: str | None, table: str, batch: DataFrame, out: str | None = None) -> DataFrame:
     """Append ``batch`` to ``table`` all-or-nothing and return the resulting table.
 
-    ``root=None`` (or a root without the table) creates the table.
+    ``root=None`` (or a root without the table) creates the table.  The rows
+    of ``batch`` are evaluated once, so what was checked is what is written.
     """
-    out = out or default_store(spark)
     checkpoint_root(spark)
-    version = version_name("append_rows", root, table, batch.semanticHash())
-    if not store.is_published(spark, out, version):
-        stored = None
-        if root is not None and _exists(spark, table_path(root, table)):
-            stored = spark.read.schema(S.CATALOG[table].schema).parquet(table_path(root, table))
-        rows = ingest.validated_batch(table, stored, batch)
-        base = _base_tables(root) if root is not None else {}
-        if stored is None:
-            base.pop(table, None)
-        store.commit_version(spark, out, version, {}, base, {table: rows})
-    return read_table(spark, store.manifest(spark, out, version), table)
+    batch = batch.checkpoint()
+    content = batch.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(*))"), F.expr("sum(crc32(to_json(struct(*))))")).first()
+    current = out and store.current_version(spark, out)
+    if current:
+        base = store.manifest(spark, out, current)
+    else:
+        base = {} if root is None else {t: p for t, p in _base_tables(root).items() if _exists(spark, p[0])}
+    state = current or state_of(spark, *(path for paths in base.values() for path in paths))
+    version = version_name("append_rows", root, state, table, batch.columns, tuple(content))
+
+    def build():
+        stored = read_table(spark, base, table) if table in base else None
+        return {}, {table: ingest.validated_batch(table, stored, batch)}
+
+    return read_table(spark, _commit(spark, out or default_store(spark), version, base, build), table)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -275,15 +331,19 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
 REFRESHED_REPORTS = dict(reports.REPORTS, classify_tier=scoring.classify_tier)
 
 
-def refresh_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Recompute the six reports and tier scores, write each to its folder, switch all at once."""
+def refresh_reports(
+    spark: SparkSession, root: str, out: str | None = None, catalogue: str | None = None
+) -> DataFrame:
+    """Recompute the six reports and tier scores, write each to its folder, switch all at once.
+
+    ``catalogue`` names a store whose current tables are reported instead of those in ``root``.
+    """
     out = out or os.path.join(checkpoint_root(spark), "ludex", "reports")
-    version = version_name("refresh_reports", root)
-    if not store.is_published(spark, out, version):
-        db = read_catalog(spark, root)
-        built = {name: fn(db) for name, fn in REFRESHED_REPORTS.items()}
-        store.commit_version(spark, out, version, built, {})
-    tables = store.manifest(spark, out, version)
+    start = starting_point(spark, root, catalogue)
+    version = version_name("refresh_reports", start.state)
+    tables = _commit(
+        spark, out, version, {}, lambda: ({name: fn(start.db) for name, fn in REFRESHED_REPORTS.items()}, {})
+    )
     counts = [
         read_table(spark, tables, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"

@@ -55,8 +55,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences."""
-    return pack_documents(docs, tokenizer_json())
+    """Tokenize what is left and pack it into training sequences, token ids included."""
+    return pack_documents(docs, tokenizer_json(), keep_ids=True)
 
 
 STAGES = [

@@ -95,7 +95,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: i
                         out["crc"].append(zlib.crc32(piece.tobytes()))
                         out["place"].append(seen[length])
                         if keep_ids:
-                            out["ids"].append(piece)
+                            out["ids"].append(piece.view("<i4"))
                         seen[length] += 1
                 columns = {
                     "doc_id": batch.column(0).take(pa.array(out["row"], pa.int64())),

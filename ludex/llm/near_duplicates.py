@@ -59,6 +59,15 @@ def signatures(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
     return densify(signature, filled)
 
 
+def parities(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
+    """One bit for every bin of each array of hashes: whether an odd number of them falls into it."""
+    odd = np.zeros((len(sets), bins), dtype=np.uint8)
+    for row, hashes in enumerate(sets):
+        place = ((hashes >> np.uint64(32)) * np.uint64(bins)) >> np.uint64(32)
+        odd[row] = np.bincount(place.astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd, axis=1).view(np.uint64)
+
+
 def _long_lists(values: np.ndarray) -> pa.Array:
     """A two-dimensional array as an Arrow column of equally long lists."""
     offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
@@ -71,7 +80,7 @@ def _set_key(hashes: np.ndarray) -> int:
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: set size, a key equal for equal sets, band buckets, and one bit of every bin."""
+    """Per document: set size, a key equal for equal sets, band buckets, and the parity of every bin."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,14 +91,13 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 buckets = np.zeros((len(sets), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(BAND_ROWS):
                     buckets = mix(buckets * np.uint64(0x9E3779B97F4A7C15) + banded[:, :, k])
-                bits = np.packbits((mix(signature) & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_key(s) for s in sets], pa.int64()),
                         _long_lists(buckets),
-                        _long_lists(bits),
+                        _long_lists(parities(sets)),
                     ],
                     names=["doc_id", "n_shingles", "set_key", "buckets", "bits"],
                 )
@@ -119,15 +127,14 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, set_key long, shingles array<long>")
 
 
-def _sketches_agree(percent: int):
-    """Whether two one-bit sketches leave room for the wanted similarity.
+def _sketches_agree(percent: int) -> Column:
+    """Whether the parities of two sets leave room for the wanted similarity.
 
-    Bits agree with probability (1 + s) / 2; four standard deviations below
-    that are allowed.
+    Every shingle that only one set holds turns the parity of one bin, so at
+    least as many shingles differ as parities do.  No similar pair is rejected.
     """
-    s = percent / 100
     differing = sum((F.bit_count(F.expr(f"l.bits[{k}] ^ h.bits[{k}]")) for k in range(SKETCH_WORDS)), F.lit(0))
-    return differing <= int(BINS * ((1 - s) / 2 + 4 * ((1 - s) * (1 + s) / 4 / BINS) ** 0.5))
+    return differing * (100 + percent) <= (F.col("l.n") + F.col("h.n")) * (100 - percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:

@@ -66,6 +66,13 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert found[1]["component_id"] == 0 and len(found) == len(rows)
 
 
+def test_short_near_duplicates_are_all_linked(spark):
+    texts = [(2 * k + more, " ".join(f"t{k}w{j}" for j in range(10 + more))) for k in range(400) for more in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    # Six of seven shingles are shared, which is more than 85 per cent.
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_packing_holds_every_token_once(docs, rows, vocabulary):
     pieces = pack_documents(docs, vocabulary, keep_ids=True).toPandas()
     tokenizer = Tokenizer.from_str(vocabulary)

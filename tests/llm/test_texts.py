@@ -133,6 +133,13 @@ def test_secrets_and_their_missing_parts(spark):
     assert masked[1] == f"é {'*' * 20} then {'*' * 40} at {'*' * 24}" and masked[2] == texts[1][1] and masked[4] is None
 
 
+def test_assigned_keys_belong_to_their_identifier(spark):
+    # The credentials are made up for the test.
+    text = f"AWS_ACCESS_KEY_ID=AKIA{'Z' * 16}\nAWS_SECRET_ACCESS_KEY={'k9' * 20}\n"
+    masked = mask_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["text"]
+    assert masked == f"AWS_ACCESS_KEY_ID={'*' * 20}\nAWS_SECRET_ACCESS_KEY={'*' * 40}\n"
+
+
 def test_leaks_survive_replaced_words(spark, docs):
     item = prose(77, 30).split()
     changed = [w if k % 10 else "other" for k, w in enumerate(item)]

@@ -33,7 +33,7 @@ def seed(tokens: str, at: str, number: int) -> Column:
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Every seed of every item, with the words around it that a true copy must share."""
+    """Every seed of every item once, with the words around it that a true copy must share."""
     items = benchmark.select("item_id", F.array_remove(words(F.col("text")), "").alias("item"))
     spots = items.where(F.size("item") >= min(map(len, MASKS))).select(
         "item_id", "item", F.explode(F.sequence(F.lit(0), F.size("item") - 1)).alias("at")
@@ -54,10 +54,21 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
         .select(
             "seed", "item_id", (F.col("at") - F.col("begin")).alias("lead"), F.slice("item", F.col("begin") + 1, WINDOW).alias("around")
         )
-        .dropDuplicates(["seed", "around", "lead"])
+        .distinct()
     )
 
 
+def shared_seeds(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct seed once, with the ``owner`` that stands for all items it occurs in, and the items of each owner.
+
+    Seeds that occur in the same items have the same owner, so a passage that
+    very many items share is still looked up once.
+    """
+    spot = ["seed", "around", "lead"]
+    distinct = seeds.groupBy(spot).agg(F.bit_xor(F.xxhash64("item_id")).alias("owner"))
+    return distinct, seeds.join(distinct, spot).select("owner", "item_id").distinct()
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find documents that hold a passage of ``benchmark``, also with some words replaced.
 
@@ -75,21 +86,27 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word`` (position of the first hit in the document), ``agreement``
     (largest share of equal words).
     """
-    seeds = benchmark_seeds(benchmark.select("item_id", F.col("text").cast("string")))
+    seeds, owners = shared_seeds(benchmark_seeds(benchmark.select("item_id", F.col("text").cast("string"))))
     slices = -(-seeds.count() // BROADCAST_SEEDS)
     passes = [
         _hits(docs, seeds.where(F.pmod("seed", F.lit(slices)) == k) if slices > 1 else seeds)
         for k in range(max(slices, 1))
     ]
-    return (
+    found = (
         reduce(DataFrame.union, passes)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "owner")
         .agg(
             F.min(F.when(F.col("agreement") >= AGREEMENT, F.col("at"))).alias("first_word"),
             F.max("agreement").alias("agreement"),
         )
         .where(F.col("agreement") >= AGREEMENT)
     )
+    few = owners.count() <= BROADCAST_SEEDS
+    return (
+        found.join(F.broadcast(owners) if few else owners, "owner")
+        .groupBy("doc_id", "item_id")
+        .agg(F.min("first_word").alias("first_word"), F.max("agreement").alias("agreement"))
+    )
 
 
 def _hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -117,4 +134,4 @@ def _hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     # Agreement is filtered after aggregation: as a join condition it would keep
     # the loop over words from being compiled.
-    return hits.select("doc_id", "item_id", "at", (equal / F.size("around")).alias("agreement"))
+    return hits.select("doc_id", "owner", "at", (equal / F.size("around")).alias("agreement"))

@@ -150,6 +150,20 @@ def test_leaks_survive_replaced_words(spark, docs):
     assert leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_shared_passages_count_for_every_item(spark):
+    passage, own = prose(78, 30), prose(79, 30)
+    items = [(1, passage), (2, f"{own} {passage}"), (3, passage), (4, own)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{prose(80, 40)} {passage}"), (2, own)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["first_word"], r["agreement"]) for r in leaked_passages(docs, benchmark).collect()}
+    assert set(found) == {(1, 1), (1, 2), (1, 3), (2, 2), (2, 4)}
+    for item in items:
+        alone = leaked_passages(docs, benchmark.where(F.col("item_id") == item[0])).collect()
+        assert {(r["doc_id"], r["item_id"]): (r["first_word"], r["agreement"]) for r in alone} == {
+            k: v for k, v in found.items() if k[1] == item[0]
+        }
+
+
 def test_repeated_strings_match_brute_force(spark, docs, rows):
     shared = prose(8, 120)
     more = [(100, prose(9, 60) + shared + "x"), (101, shared + prose(10, 60)), (102, "z" * 401), (103, "z" * 400 + "y")]

@@ -7,7 +7,7 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm.components import cut_lineage
@@ -18,15 +18,28 @@ from ludex.llm.quality_classifier import fit_quality_model, score_quality
 from ludex.llm.queries import QUALITY_THRESHOLD, held_out, read, tokenizer_json
 from ludex.llm.secret_spans import mask_secrets
 
-#: So many ids take some tens of megabytes in a task; more are joined by a shuffle.
+#: So many ids take about a hundred megabytes in a task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those whose ``doc_id`` is in ``rejected``; documents without an id stay."""
-    rejected = cut_lineage(rejected.select("doc_id").distinct())
-    few = rejected.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(rejected) if few else rejected, "doc_id", "left_anti")
+def identity() -> Column:
+    """What tells documents apart: their id, if any, and their text.
+
+    Identities are ordered by id; documents without one come last.
+    """
+    return F.struct(
+        F.col("doc_id").isNull().alias("no_id"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text"),
+    )
+
+
+def match(docs: DataFrame, identities: DataFrame, how: str) -> DataFrame:
+    """``docs`` whose identity is (``left_semi``) or is not (``left_anti``) among the distinct ``doc_id`` given."""
+    few = identities.count() <= BROADCAST_IDS
+    wanted = identities.select(F.col("doc_id").alias("__identity"))
+    marked = docs.withColumn("__identity", identity())
+    return marked.join(F.broadcast(wanted) if few else wanted, "__identity", how).drop("__identity")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +53,25 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicates keep the document with the smallest id."""
-    return without(docs, near_duplicates(docs).where("not kept and doc_id is not null"))
+    """Of every group of near-duplicates keep one row, that with the smallest id.
+
+    Rows that repeat both id and text are one document, also if it is blank.
+    """
+    groups = near_duplicates(docs.select(identity().alias("doc_id"), "text"))
+    found = groups.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+    found = cut_lineage(found.where("not kept or copies > 1"))
+    single = match(docs, found, "left_anti")
+    repeated = found.where("kept")
+    if repeated.isEmpty():
+        return single
+    copies = match(docs, repeated, "left_semi").withColumn("__identity", identity())
+    return single.union(copies.dropDuplicates(["__identity"]).drop("__identity"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a test set."""
-    return without(docs, leaked_passages(docs, read(spark, sf_dir, "benchmark")))
+    leaks = leaked_passages(docs.select(identity().alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    return match(docs, cut_lineage(leaks.select("doc_id").distinct()), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from ludex.llm.components import connected_components, cut_lineage
 from ludex.llm.text_kernels import mix, shingle_sets, text_chunks
@@ -102,9 +103,8 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                     names=["doc_id", "n_shingles", "set_key", "buckets", "bits"],
                 )
 
-    return docs.mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key long, buckets array<long>, bits array<long>"
-    )
+    schema = StructType([docs.schema["doc_id"]]).add("n_shingles", "long").add("set_key", "long")
+    return docs.mapInArrow(sketch, schema.add("buckets", ArrayType(LongType())).add("bits", ArrayType(LongType())))
 
 
 def shingle_table(docs: DataFrame, width: int) -> DataFrame:
@@ -124,7 +124,8 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
                     names=["doc_id", "set_key", "shingles"],
                 )
 
-    return docs.mapInArrow(sets, "doc_id long, set_key long, shingles array<long>")
+    schema = StructType([docs.schema["doc_id"]]).add("set_key", "long").add("shingles", ArrayType(LongType()))
+    return docs.mapInArrow(sets, schema)
 
 
 def _sketches_agree(percent: int) -> Column:
@@ -151,14 +152,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     eight times as many each round, until every such pair has been tried, so
     no link is given up for speed.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Null and blank
-    texts have ``n_shingles`` 0 and stay alone.  Rows without ``doc_id`` form
-    no group of their own: their component is the smallest id of an equal or
-    linked text, else null, and they are kept only then.
+    Takes ``doc_id``, of any type that has an order, and ``text``; other
+    columns are ignored.  Null and blank texts have ``n_shingles`` 0 and stay
+    alone.  Rows without ``doc_id`` form no group of their own: their component
+    is the smallest id of an equal or linked text, else null, and they are kept
+    only then.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select("doc_id", F.col("text").cast("string"))
     sketches = cut_lineage(sketch_documents(docs, width))
     nodes = (
         sketches.where("n_shingles > 0")

@@ -20,6 +20,8 @@ from ludex.llm.secret_spans import mask_secrets
 
 #: So many ids take about a hundred megabytes in a task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Documents that share so much of their shingles, or more, are near-duplicates.
+SIMILAR_PERCENT = 80
 
 
 def identity() -> Column:
@@ -57,7 +59,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that repeat both id and text are one document, also if it is blank.
     """
-    groups = near_duplicates(docs.select(identity().alias("doc_id"), "text"))
+    groups = near_duplicates(docs.select(identity().alias("doc_id"), "text"), percent=SIMILAR_PERCENT)
     found = groups.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
     found = cut_lineage(found.where("not kept or copies > 1"))
     single = match(docs, found, "left_anti")

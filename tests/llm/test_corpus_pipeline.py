@@ -26,3 +26,11 @@ def test_one_row_stays_of_each_group(spark, tmp_path):
     spark.createDataFrame([(1, text)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r["text"] for r in clean.collect()) == sorted(t for _, t in rows if "w1 w2" not in t)
+
+
+def test_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{k}" for k in range(60)]
+    # 51 of 61 shingles are shared, which is 83.6 per cent.
+    texts = [(1, " ".join(words)), (2, " ".join([*words[:30], "other", *words[31:]]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]

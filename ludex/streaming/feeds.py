@@ -11,10 +11,9 @@ of durable state under its output folder:
   re-run after a failure rewrites the same epoch folder, so nothing is
   lost or doubled, and readers only ever see epochs whose marker exists.
 
-Re-delivered copies are exact copies that arrive after the original, so
-``dropDuplicatesWithinWatermark`` on the arrival time keeps one copy with
-bounded state; a copy older than the watermark is dropped as late, which
-is right because its original has already been processed.
+Re-delivered copies are exact copies.  Each micro-batch keeps one of them
+and leaves out ids that a committed part has answered already, so a record
+counts once however late, and in whatever file order, its copies arrive.
 
 Results that must hold "after the whole feed" (merged tables, final
 listing state) are order-independent merges of the committed parts, so
@@ -38,8 +37,6 @@ from ludex.sources.catalog import Catalog
 from ludex.sources import store
 from ludex.sources.store import hadoop_fs
 
-DEDUP_HORIZON = "1 day"
-
 
 def read_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """A feed folder as an unbounded stream, oldest files first."""
@@ -97,6 +94,12 @@ class EpochSink:
         return self.spark.read.schema(schema).parquet(*fs_paths)
 
 
+def first_copies(batch: DataFrame, sink: "EpochSink", epoch: int, key: str, schema: T.StructType) -> DataFrame:
+    """One copy of every record of the micro-batch that no earlier one has given a ``status``."""
+    answered = sink.read("status", schema, before=epoch).select(F.col(key).alias("_answered"))
+    return batch.dropDuplicates([key]).join(answered, F.col(key).eqNullSafe(F.col("_answered")), "left_anti")
+
+
 def since_snapshot(sink: "EpochSink", table: str, schema: T.StructType) -> DataFrame:
     """Rows of ``table`` in the latest snapshot plus the parts committed after it.
 
@@ -206,6 +209,7 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         used = sink.ids_used_before(epoch)
+        batch = first_copies(batch, sink, epoch, "record_id", STATUS_SCHEMA).persist()
         # Validated once per micro-batch; every output below reads the cached rows.
         new = ingest.validated_new_games(batch.where(F.col("game_id").isNull()), db).persist()
         patches = validate_game_records(batch.where(F.col("game_id").isNotNull()), db).persist()
@@ -239,10 +243,10 @@ def apply_game_intake(spark: SparkSession, db: Catalog, feed_dir: str, out: str,
         finally:
             new.unpersist()
             patches.unpersist()
+            batch.unpersist()
 
     stream = read_feed(spark, feed_dir, S.GAME_INTAKE_SCHEMA, files_per_trigger)
-    deduped = stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["record_id"])
-    run_until_drained(deduped, handle, os.path.join(out, "_checkpoint"))
+    run_until_drained(stream, handle, os.path.join(out, "_checkpoint"))
 
     def snapshot_tables() -> dict[str, DataFrame]:
         winners = ingest.compact_patches(since_snapshot(sink, "patches", _patch_schema())).checkpoint()
@@ -390,6 +394,7 @@ def serve_registrations(spark: SparkSession, db: Catalog, feed_dir: str, out: st
 
     def handle(batch: DataFrame, epoch: int) -> None:
         used = sink.ids_used_before(epoch)
+        batch = first_copies(batch, sink, epoch, "request_id", REGISTRATION_STATUS_SCHEMA).persist()
         checked = ingest.validated_requests(db, batch).persist()
         start = game_max + used
         accepted = sequence_ids(
@@ -415,10 +420,10 @@ def serve_registrations(spark: SparkSession, db: Catalog, feed_dir: str, out: st
             },
         )
         checked.unpersist()
+        batch.unpersist()
 
     stream = read_feed(spark, feed_dir, S.REGISTRATION_REQUEST_SCHEMA, files_per_trigger)
-    deduped = stream.withWatermark("requested_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
-    run_until_drained(deduped, handle, os.path.join(out, "_checkpoint"))
+    run_until_drained(stream, handle, os.path.join(out, "_checkpoint"))
     publish_tables(
         sink,
         lambda: {

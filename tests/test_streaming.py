@@ -100,3 +100,26 @@ def test_registration_stream_publishes_whole_tables(spark, db_small, small):
     assert store.read_current(spark, tables, "game_genre").count() == db_small.game_genre.count() + ok
     assert store.read_current(spark, tables, "listing").count() == db_small.listing.count() + ok
     assert len(store.published_versions(spark, tables)) == 2
+
+
+def test_registrations_in_any_file_order_are_answered_once(spark, db_small, small):
+    requests = scan_feed(spark, small, "registration_request")
+    base = tempfile.mkdtemp(prefix="ludex-stream-")
+    feed_dir, out = os.path.join(base, "feed"), os.path.join(base, "out")
+    # The latest requests come first, and every request comes again after the restart.
+    for part in (requests.orderBy(F.desc("requested_at")).limit(20), requests.repartition(2)):
+        part.write.mode("append").parquet(feed_dir)
+        status = feeds.serve_registrations(spark, db_small, feed_dir, out)
+    answered = [r.request_id for r in status.collect()]
+    assert sorted(answered) == sorted(r.request_id for r in requests.select("request_id").distinct().collect())
+
+
+def test_game_records_in_any_file_order_are_applied_once(spark, db_small, small):
+    feed = scan_feed(spark, small, "game_intake")
+    base = tempfile.mkdtemp(prefix="ludex-stream-")
+    feed_dir, out = os.path.join(base, "feed"), os.path.join(base, "out")
+    for part in (feed.orderBy(F.desc("received_at")).limit(20), feed):
+        part.coalesce(1).write.mode("append").parquet(feed_dir)
+        status = feeds.apply_game_intake(spark, db_small, feed_dir, out)
+    answered = [r.record_id for r in status.collect()]
+    assert sorted(answered) == sorted(r.record_id for r in feed.select("record_id").distinct().collect())

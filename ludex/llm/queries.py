@@ -11,7 +11,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.centroid_clustering import cluster_vectors
+from ludex.llm.components import cut_lineage
 from ludex.llm.decontamination import leaked_passages
+from ludex.llm.language_id import identify_languages, sample_languages
 from ludex.llm.near_duplicates import near_duplicates
 from ludex.llm.nearest_vectors import nearest_vectors
 from ludex.llm.packing import pack_documents
@@ -19,6 +22,7 @@ from ludex.llm.quality_classifier import fit_quality_model, score_quality
 from ludex.llm.repeated_passages import remove_repeats
 from ludex.llm.secret_spans import secret_report
 from ludex.llm.sharding import deal_into_shards
+from ludex.llm.spelling_variants import spelling_variants
 from ludex.llm.token_counts import document_token_counts
 
 #: Documents with a lower probability of being good are rejected.
@@ -34,9 +38,9 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text()
 
 
-def held_out() -> Column:
-    """A fifth of all documents, chosen by id, whose labels are kept for evaluation."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+def held_out(folds: int = 5, fold: int = 0) -> Column:
+    """One of ``folds`` equal parts of all documents, chosen by id, whose labels are kept for evaluation."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,3 +103,33 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     return remove_repeats(read(spark, sf_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, with each cluster's spread and a checksum of its centre."""
+    found = cluster_vectors(read(spark, sf_dir, "embeddings"))
+    centres = [(k, ",".join(map(str, centre))) for k, centre in enumerate(found.centroids)]
+    centres = spark.createDataFrame(centres, "cluster int, components string")
+    assigned = cut_lineage(found.assigned)
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = (
+        spread.join(centres, "cluster")
+        .crossJoin(spread.agg(F.sum("cluster_inertia").alias("inertia")))
+        .withColumn("centroid_sha256", F.sha2("components", 256))
+        .drop("components")
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learnt from the two thirds that are not held out."""
+    docs, held = read(spark, sf_dir, "documents"), held_out(3, 1)
+    found = identify_languages(docs, sample_languages(docs.where(~held).select("text", "lang")))
+    return found.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def misspelt_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Spelling variants of all documents' words; made-up slips in one word of 31 show how many are found."""
+    return spelling_variants(read(spark, sf_dir, "documents"), drop_one_in=31)

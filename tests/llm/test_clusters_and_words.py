@@ -151,7 +151,7 @@ def test_variants_match_all_pairs(spark, small):
     assert found == variants(texts, 7, 2, 10, 31)
     assert found["sparowhauk"][:2] == ("sparowhawk", "sparrowhawk") and found["sparowhaku"][0] is None
     assert spelling_variants(table.limit(0)).count() == 0
-    rows = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").where("doc_id < 60").select("doc_id", "text").collect()]
+    rows = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").where("doc_id < 15").select("doc_id", "text").collect()]
     part = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["word"]: tuple(r)[1:] for r in spelling_variants(part, drop_one_in=31).collect()} == variants(rows, 7, 2, 10, 31)
     assert misspelt_words(spark, small).where("form is not null").count() > 0

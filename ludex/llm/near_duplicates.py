@@ -27,6 +27,9 @@ BANDS = 26
 BAND_ROWS = 5
 SKETCH_WORDS = BINS // 64
 HUB_GROWTH = 8
+#: A task compares two blocks of a bucket at a time, of about so many sets and hashes each.
+BLOCK_SETS = 64
+BLOCK_SHINGLES = 1 << 21
 
 
 def densify(signature: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -206,19 +209,84 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     )
 
 
+def _similar_pairs(rows: list[pa.RecordBatch], percent: int) -> list[tuple[int, int]]:
+    """Pairs of one cell whose sets are similar; every row names a node, its set and whom to compare it with."""
+    nodes = [node for part in rows for node in part.column("node").to_pylist()]
+    partners = [others for part in rows for others in part.column("partners").to_pylist()]
+    lists = [part.column("shingles") for part in rows]
+    sizes = np.concatenate([np.diff(column.offsets) for column in lists])
+    # Small consecutive numbers stand for the hashes within the cell.
+    _, codes = np.unique(np.concatenate([column.flatten() for column in lists]), return_inverse=True)
+    sets = dict(zip(nodes, np.split(codes, np.cumsum(sizes)[:-1])))
+    own, found = np.zeros(codes.max(initial=0) + 1, dtype=bool), []
+    for node, others in zip(nodes, partners):
+        own[sets[node]] = True
+        for other in others:
+            common = np.count_nonzero(own[sets[other]])
+            if common * 100 >= (len(sets[node]) + len(sets[other]) - common) * percent:
+                found.append((node, other))
+        own[sets[node]] = False
+    return found
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``, ``cell``) whose full sets are similar.
+
+    A cell holds all pairs between two blocks of one bucket.  Each set is sent
+    once to every cell that needs it, however many pairs the cell has.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            columns = np.array(found, dtype=np.int64).reshape(-1, 2).T
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["a", "b"])
+
+        # The last cell of a batch may go on in the next one.
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            cells = batch.column("cell").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if held and held[0].column("cell")[0].as_py() != cells[low]:
+                    found += _similar_pairs(held, percent)
+                    held = []
+                held.append(batch.slice(low, high - low))
+            yield batch_of(found)
+        if held:
+            yield batch_of(_similar_pairs(held, percent))
+
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), F.lit(None).cast("long").alias("b"))))
+    wanted = pairs.select("cell", ends.alias("end")).groupBy("cell", "end.node").agg(F.collect_list("end.b").alias("partners"))
+    rows = wanted.join(sets, "node").select("cell", "node", "partners", "shingles")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
+
+
+def _cell() -> Column:
+    """The cell in which ``l`` and ``h`` are compared: their bucket, and the block of either one in it."""
+
+    def block(side: str) -> list[Column]:
+        room = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.lit(BLOCK_SHINGLES) / F.col(f"{side}.n"))).cast("long")
+        blocks = F.ceil(F.col("l.size") / room)
+        return [blocks, F.pmod(F.xxhash64(f"{side}.node"), blocks)]
+
+    return F.xxhash64("l.bucket", *block("l"), *block("h"))
+
+
 def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) whose full sets are similar, enough of them to connect every group."""
     spark = docs.sparkSession
     wanted = facts.select(F.col("first_id").alias("doc_id"), F.col("node").alias("set_key"))
-    sets = shingle_table(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    sources = wanted.select(F.col("doc_id").alias("source")).distinct()
+    sets = shingle_table(docs.join(sources, F.col("doc_id").eqNullSafe(F.col("source")), "left_semi"), width)
     sets = cut_lineage(
-        sets.join(wanted, ["doc_id", "set_key"], "left_semi")
+        sets.join(wanted.select("set_key"), "set_key", "left_semi")
         .groupBy("set_key")
         .agg(F.first("shingles").alias("shingles"))
         .select(F.col("set_key").alias("node"), "shingles")
     )
     links = spark.createDataFrame([], "a long, b long")
-    open_rows = members.select("node", "bucket", "band", F.col("node").alias("component"))
+    open_rows = members.withColumn("component", F.col("node"))
     close = (F.col("l.n") * 100 >= F.col("h.n") * percent) & (F.col("h.n") * 100 >= F.col("l.n") * percent)
     behind = (F.col("l.degree") < F.col("h.degree")) | (
         (F.col("l.degree") == F.col("h.degree")) & (F.col("l.node") > F.col("h.node"))
@@ -243,23 +311,15 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
                 & _sketches_agree(percent)
                 & first_shared,
             )
-            .select(F.col("l.node").alias("a"), F.col("h.node").alias("b"))
-        )
-        common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-        union = F.size("x.shingles") + F.size("y.shingles") - common
-        new = (
-            pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
-            .join(sets.alias("y"), F.col("b") == F.col("y.node"))
-            .where(common * 100 >= union * percent)
-            .select("a", "b")
+            .select(F.col("l.node").alias("a"), F.col("h.node").alias("b"), _cell().alias("cell"))
         )
-        new = cut_lineage(new)
+        new = cut_lineage(_similar(pairs, sets, percent))
         done, hubs = hubs, hubs * HUB_GROWTH
         if groups is None or not new.isEmpty():
             links = links.union(new)
             groups = connected_components(links)
         rows = members.join(groups, "node", "left").select(
-            "node", "bucket", "band", F.coalesce("component", "node").alias("component")
+            "node", "bucket", "band", "size", F.coalesce("component", "node").alias("component")
         )
         open_buckets = (
             rows.groupBy("bucket")

@@ -25,7 +25,7 @@ from ludex.llm.components import cut_lineage
 from ludex.llm.pretokens import Pieces
 from ludex.llm.text_kernels import text_chunks
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 
 
 class TokenIds:

@@ -28,8 +28,9 @@ def _classes() -> np.ndarray:
     Unicode versions differ in their newest characters; for those that Python
     does not know yet, the library itself is asked.
     """
-    points = [chr(c) if not 0xD800 <= c < 0xE000 else "!" for c in range(0x110000)]
-    every = "".join(points)
+    points = np.arange(0x110000, dtype="<u4")
+    points[0xD800:0xE000] = ord("!")
+    every = points.tobytes().decode("utf-32-le")
     table = np.full(0x110000, MARK, dtype=np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for m in regex.finditer(pattern, every):

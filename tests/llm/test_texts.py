@@ -73,6 +73,30 @@ def test_short_near_duplicates_are_all_linked(spark):
     assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
 
 
+def test_large_families_are_linked_as_all_pairs_are(spark):
+    # One text with other words replaced in every copy; many copies are alike only through others.
+    base, rng = prose(11, 150).split(), np.random.default_rng(12)
+    texts = []
+    for k in range(500):
+        words = [*base]
+        for at in rng.integers(0, 150, rng.integers(0, 7)):
+            words[at] = f"x{rng.integers(0, 4)}"
+        texts.append((None if k % 50 == 7 else k, " ".join(words)))
+    texts.append((None, prose(13, 60)))
+    texts.append((900, prose(13, 60) + " more"))
+    sets = [shingles(text) for _, text in texts]
+    group = [*range(len(texts))]
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                group = [group[a] if g == group[b] else g for g in group]
+    smallest = {g: min((t[0] for t, h in zip(texts, group) if h == g and t[0] is not None), default=None) for g in {*group}}
+    expected = collections.Counter((t[0], smallest[g]) for t, g in zip(texts, group))
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    found = collections.Counter((r["doc_id"], r["component_id"]) for r in near_duplicates(table).collect())
+    assert found == expected and len(smallest) > 2
+
+
 def test_packing_holds_every_token_once(docs, rows, vocabulary):
     pieces = pack_documents(docs, vocabulary, keep_ids=True).toPandas()
     tokenizer = Tokenizer.from_str(vocabulary)

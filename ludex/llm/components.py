@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ludex.session import checkpoint_root
 
+ROWS_IN_TASK = 50_000
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder, so that a lost executor costs no recomputation."""
@@ -14,6 +16,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the lineage of a table, and read it in as few tasks as its size asks for; also gives its row count.
+
+    Steps over a small table then need no shuffle.
+    """
+    df = cut_lineage(df)
+    rows = df.count()
+    return df.coalesce(1 + rows // ROWS_IN_TASK), rows
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (long columns ``a``, ``b``) with the smallest node it can reach.
 
@@ -26,23 +38,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node``, ``component``.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges = cut_lineage(edges)
-    state = _fingerprint(edges)
+    edges, _ = settle(edges)
+    state = _checksum(edges)
     while True:
-        both = edges.union(edges.select("v", "u"))
+        both = edges.selectExpr("inline(array(struct(u, v), struct(v as u, u as v)))")
         low = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = cut_lineage(small.union(low).distinct())
-        before, state = state, _fingerprint(edges)
+        small = large.join(low, "u").selectExpr("inline(array(struct(v as u, m as v), struct(u, m as v)))")
+        edges, _ = settle(small.where("u <> v").distinct())
+        before, state = state, _checksum(edges)
         if state == before:
             break
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select("v", "v").distinct()
-    )
+    return edges.selectExpr("inline(array(struct(u as node, v as component), struct(v as node, v as component)))").distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
+def _checksum(edges: DataFrame) -> tuple:
     """Row count and an order-free checksum of the links: equal when nothing has changed."""
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first())

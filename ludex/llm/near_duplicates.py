@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from ludex.llm.components import connected_components, cut_lineage
+from ludex.llm.components import connected_components, cut_lineage, settle
 from ludex.llm.text_kernels import mix, shingle_sets, text_chunks
 
 BINS = 512
 BANDS = 26
 BAND_ROWS = 5
 SKETCH_WORDS = BINS // 64
-HUB_GROWTH = 8
+HUB_GROWTH = 64
 #: A task compares two blocks of a bucket at a time, of about so many sets and hashes each.
 BLOCK_SETS = 64
 BLOCK_SHINGLES = 1 << 21
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
     Copies with equal sets are merged first.  In every bucket the member that
     shares most buckets with others becomes the hub and is compared with the
     rest.  Buckets whose members still lie in several groups get more hubs,
-    eight times as many each round, until every such pair has been tried, so
+    many more each round, until every such pair has been tried, so
     no link is given up for speed.
 
     Takes ``doc_id``, of any type that has an order, and ``text``; other
@@ -191,9 +191,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
             F.transform("buckets", lambda key: key.bitwiseAND(0x7FFFFFFF).cast("int")).alias("keys"),
         )
     )
-    links = _confirmed_links(docs, members, facts, width, percent)
-
-    groups = connected_components(links)
+    groups = _linked_groups(docs, members, facts, width, percent)
     named = (
         nodes.join(groups, F.col("set_key") == F.col("node"), "left")
         .where("copies > 1 or component is not null")
@@ -273,8 +271,8 @@ def _cell() -> Column:
     return F.xxhash64("l.bucket", *block("l"), *block("h"))
 
 
-def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) whose full sets are similar, enough of them to connect every group."""
+def _linked_groups(docs: DataFrame, members: DataFrame, facts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Which ``component`` each linked ``node`` belongs to, after as many comparisons as settle it."""
     spark = docs.sparkSession
     wanted = facts.select(F.col("first_id").alias("doc_id"), F.col("node").alias("set_key"))
     sources = wanted.select(F.col("doc_id").alias("source")).distinct()
@@ -316,7 +314,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
         new = cut_lineage(_similar(pairs, sets, percent))
         done, hubs = hubs, hubs * HUB_GROWTH
         if groups is None or not new.isEmpty():
-            links = links.union(new)
+            links, _ = settle(links.union(new))
             groups = connected_components(links)
         rows = members.join(groups, "node", "left").select(
             "node", "bucket", "band", "size", F.coalesce("component", "node").alias("component")
@@ -328,7 +326,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, facts: DataFrame, widt
             .select("bucket")
         )
         # Buckets only ever close, so the next round looks at what is still open.
-        members = cut_lineage(rows.join(open_buckets, "bucket", "left_semi").drop("component"))
-        open_rows = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if members.isEmpty():
-            return links
+        open_rows, left = settle(rows.join(open_buckets, "bucket", "left_semi"))
+        members = open_rows.drop("component")
+        if not left:
+            return groups

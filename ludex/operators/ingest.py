@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from ludex import schema as S
 from ludex.operators.ids import max_id, sequence_ids
 from ludex.operators.quality import (
+    check_references,
     conform_listing_records,
     distinct_records,
     existing_keys,
+    failing_optional_columns,
     fill_defaults,
     first_in_pair,
     given,
@@ -78,6 +80,11 @@ def propagate_subscription(games: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(records: DataFrame, checked: DataFrame) -> DataFrame:
+    """The records that broke a rule, with every field as delivered, so that they can be mended and loaded again."""
+    return records.join(checked.where(~_no_violations()).select("record_id", "violations"), "record_id")
+
+
 # ---------------------------------------------------------------- game change feed
 
 def new_game_records(feed: DataFrame) -> DataFrame:
@@ -123,13 +130,31 @@ def ingest_game_intake(db: Catalog, feed: DataFrame) -> GameIntake:
         F.col("_new_id").alias("game_id"),
         "violations",
     )
-    quarantine = checked.where(~_no_violations()).select(
-        "record_id", "batch_id", "changed_at", "received_at", "fields", "violations"
-    )
+    quarantine = rejected_records(new_game_records(feed), checked)
     new_games = game_rows(accepted)
     return GameIntake(status, db.game.unionByName(new_games), quarantine, new_games)
 
 
+def reload_rejected_games(db: Catalog, records: DataFrame) -> GameIntake:
+    """Load rejected new-game records again without the optional values that broke a rule.
+
+    Those values become explicit NULLs, so they take no default.  ``status``
+    also names the columns that were ``cleared``; ``quarantine`` holds the
+    records that still fail, as delivered.
+    """
+    failing = check_references(records, db).withColumn("cleared", failing_optional_columns()).select("record_id", "cleared")
+    marked = records.drop("violations").join(failing, "record_id").checkpoint()
+    mended = marked.withColumns(
+        {c: F.when(~F.array_contains("cleared", c), F.col(c)) for c in S.GAME_FEED_COLUMNS}
+    )
+    result = ingest_game_intake(db, mended.drop("cleared"))
+    status = result.status.join(marked.select("record_id", "cleared"), "record_id").select(
+        "record_id", "status", "game_id", "cleared", "violations"
+    )
+    still = result.quarantine.select("record_id", "violations")
+    return GameIntake(status, result.games, marked.drop("cleared").join(still, "record_id"), result.new_games)
+
+
 def merge_game_patches(db: Catalog, feed: DataFrame, answers: DataFrame | None = None) -> GameIntake:
     """Upsert valid patches: per game and column, the latest valid change wins.
 
@@ -158,9 +183,7 @@ def merge_game_patches(db: Catalog, feed: DataFrame, answers: DataFrame | None =
         "game_id",
         "violations",
     )
-    quarantine = checked.where(~_no_violations()).select(
-        "record_id", "batch_id", "game_id", "changed_at", "received_at", "fields", "violations"
-    )
+    quarantine = rejected_records(patch_records(feed), checked)
     return GameIntake(status, merged, quarantine)
 
 
@@ -263,9 +286,7 @@ def ingest_listing_intake(db: Catalog, feed: DataFrame) -> ListingIntake:
         F.col("_lid").alias("listing_id"),
         "violations",
     )
-    quarantine = checked.where(~_no_violations()).select(
-        "record_id", "game_id", "platform_id", "price_usd", "changed_at", "received_at", "violations"
-    )
+    quarantine = rejected_records(distinct_records(feed), checked)
     return ListingIntake(
         status,
         db.listing.unionByName(new_listings),
@@ -400,7 +421,7 @@ def register_games(db: Catalog, requests: DataFrame) -> Registration:
     )
 
 
-# ---------------------------------------------------------------- updates and appends
+# ---------------------------------------------------------------- updates
 
 class RuleViolation(ValueError):
     """A write was refused because a catalogue rule failed; nothing was changed."""
@@ -431,46 +452,3 @@ def update_where(games: DataFrame, match: Column, values: dict[str, object]) ->
     return games.withColumns(
         {c: F.when(hit, F.lit(v).cast(S.GAME.type_of(c))).otherwise(F.col(c)) for c, v in values.items()}
     )
-
-
-def append_rows(table: str, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Append a batch that names some columns; defaults fill the rest; all or nothing.
-
-    The batch fails as a whole (``RuleViolation``) on a NULL required
-    column, over-long text, an unknown label, or a key already stored or
-    repeated in the batch.  ``stored`` may be None for a table not yet created.
-    Returns the whole table after the append.
-    """
-    rows = validated_batch(table, stored, batch)
-    return rows if stored is None else stored.unionByName(rows)
-
-
-def validated_batch(table: str, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The batch as full table rows (defaults filled) once every rule holds; else ``RuleViolation``."""
-    spec = S.CATALOG[table]
-    cols = []
-    for f in spec.schema.fields:
-        if f.name in batch.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(spec.defaults.get(f.name)).cast(f.dataType).alias(f.name))
-    rows = batch.select(*cols)
-    problems = [F.when(F.col(c).isNull(), F.lit(f"{S.RULE_REQUIRED}:{c}")) for c in spec.required]
-    problems += [
-        F.when(F.char_length(c) > n, F.lit(f"{S.RULE_TOO_LONG}:{c}")) for c, n in spec.max_length.items()
-    ]
-    problems += [
-        F.when(F.col(c).isNotNull() & ~F.col(c).isin(*labels), F.lit(f"{S.RULE_BAD_LABEL}:{c}"))
-        for c, labels in spec.labels.items()
-    ]
-    key = list(spec.key)
-    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    flagged = rows.select(F.array_compact(F.array(*problems)).alias("p")).where(F.size("p") > 0)
-    first = flagged.first()
-    if first is not None:
-        raise RuleViolation(", ".join(first["p"]))
-    if not repeated.isEmpty():
-        raise RuleViolation(f"{S.RULE_DUPLICATE_KEY}: repeated in batch")
-    if stored is not None and not existing_keys(rows, key, stored).isEmpty():
-        raise RuleViolation(f"{S.RULE_DUPLICATE_KEY}: already stored")
-    return rows

@@ -167,7 +167,7 @@ def _conform_exprs() -> tuple[Column, dict[str, Column]]:
     return sorted_rules(*flags), typed
 
 
-def _label_of(value: Column, labels: Iterable[str]) -> Column:
+def label_of(value: Column, labels: Iterable[str]) -> Column:
     """The declared label equal to ``value`` ignoring case, else NULL."""
     up = F.upper(value)
     out = None
@@ -194,7 +194,7 @@ def _enum_exprs() -> tuple[Column, Column, dict[str, Column]]:
     bad = []
     normalised = {}
     for column, labels in S.GAME.labels.items():
-        label = _label_of(F.col(column), labels)
+        label = label_of(F.col(column), labels)
         bad.append(F.when(F.col(column).isNotNull() & label.isNull(), F.lit(column)))
         normalised[column] = label
     bad_cols = F.array_sort(F.array_compact(F.array(*bad)))
@@ -313,6 +313,22 @@ def _check_references_per_column(records: DataFrame, db: Catalog) -> DataFrame:
     )
 
 
+def failing_optional_columns() -> Column:
+    """Sorted names of the optional game columns whose supplied value breaks a rule.
+
+    For change-feed records as delivered that went through :func:`check_references`.
+    """
+    _, bad_date = parse_date(F.col("release_date"))
+    failed = {"release_date": bad_date, "engine_id": F.array_contains("unknown", "engine_id")}
+    for column, precision in (("base_price_usd", 6), ("user_review_pct", 5)):
+        _, bad_number, out_of_range = parse_decimal(F.col(column), precision, 2)
+        failed[column] = bad_number | out_of_range
+    failed |= {c: ~fits_int32(F.col(c)) for c in INT32_COLUMNS}
+    failed |= {c: F.col(c).isNotNull() & label_of(F.col(c), labels).isNull() for c, labels in S.GAME.labels.items()}
+    failed["metacritic_score"] = score_out_of_range(F.col("metacritic_score"))
+    return F.array_compact(F.array(*[F.when(given(c) & failed[c], F.lit(c)) for c in sorted(failed)]))
+
+
 def score_out_of_range(score: Column) -> Column:
     lo, hi = S.GAME.score_range["metacritic_score"]
     return score.isNotNull() & ~score.between(lo, hi)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 import ludex
 from ludex import schema as S
 from ludex.functions.exact import register_sql_functions
-from ludex.operators import ingest, reports, scoring
+from ludex.operators import constraints, ingest, reports, scoring
 from ludex.operators.ids import first_by_id
 from ludex.operators.quality import existing_keys
 from ludex.session import checkpoint_root
@@ -65,6 +65,11 @@ def _base_tables(root: str) -> dict[str, list[str]]:
     return {t: [table_path(root, t)] for t in S.CATALOG_TABLES}
 
 
+def _paths(root: str) -> list[str]:
+    """All stored tables and feeds of a catalogue folder."""
+    return [table_path(root, name) for name in (*S.CATALOG_TABLES, *S.FEEDS)]
+
+
 def state_of(spark: SparkSession, *paths: str) -> list[tuple]:
     """Names and states of stored tables; differs once one of them is rewritten or grows."""
     return [(path, stored_version(spark, path)) for path in paths]
@@ -158,6 +163,33 @@ def ingest_game_intake(spark: SparkSession, root: str, out: str | None = None) -
     return read_table(spark, tables, "game_intake_status")
 
 
+def reload_rejected_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load new games, then rescue rejected ones by clearing optional values that broke a rule.
+
+    Returns what became of every record that the first load rejected.  Only
+    records without such an answer are taken up, so repeating the job adds
+    nothing.  What still fails goes to table ``game_reload_quarantine``.
+    """
+    out = out or os.path.join(default_store(spark), "reload", version_name(state_of(spark, *_paths(root))))
+    ingest_game_intake(spark, root, out)
+    start = starting_point(spark, root, out)
+    answers = read_table(spark, start.tables, "game_reload_status") if "game_reload_status" in start.tables else None
+    records = unanswered(read_table(spark, start.tables, "game_intake_quarantine"), answers, "record_id")
+    tables = start.tables
+    if answers is None or not records.isEmpty():
+
+        def build():
+            result = ingest.reload_rejected_games(start.db, records)
+            return {}, {
+                "game": result.new_games,
+                "game_reload_status": result.status,
+                "game_reload_quarantine": result.quarantine,
+            }
+
+        tables = _commit(spark, out, version_name("reload_rejected_games", start.state), tables, build)
+    return read_table(spark, tables, "game_reload_status")
+
+
 def merge_game_patches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the game table with valid patches applied; returns the merged games."""
 
@@ -204,6 +236,58 @@ def register_games(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_table(spark, tables, "registration_status")
 
 
+def update_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take up all feeds in one run: registrations, new games, patches, then storefront listings.
+
+    The loads build on each other in a store of their own.  Readers of ``out``
+    see nothing until the last one is complete and the reports over the new
+    tables are written; then one version shows everything.  A run that was
+    stopped goes on where it was, and a run without new records changes nothing.
+
+    Returns one row per game: where it came from, its main values, how many
+    platforms list it, and its tier.
+    """
+    target = out or os.path.join(default_store(spark), "update", version_name(state_of(spark, *_paths(root))))
+    start = starting_point(spark, root, target)
+    version = version_name("update_catalog", start.state, state_of(spark, *(table_path(root, feed) for feed in S.FEEDS)))
+    steps = os.path.join(target, "steps", version)
+    if store.current_version(spark, steps) is None:
+        store.commit_version(spark, steps, version, {}, start.tables)
+    for load in (register_games, ingest_game_intake, merge_game_patches, ingest_listing_intake):
+        load(spark, root, steps)
+    loaded = store.manifest(spark, steps, store.current_version(spark, steps))
+    if loaded != start.tables:
+        db = published_catalog(spark, steps)
+        loaded = _commit(spark, target, version, loaded, lambda: ({name: fn(db) for name, fn in REFRESHED_REPORTS.items()}, {}))
+    return _games_after_update(spark, loaded)
+
+
+def _games_after_update(spark: SparkSession, tables: dict[str, list[str]]) -> DataFrame:
+    registered = read_table(spark, tables, "registration_status").where("registered_game_id is not null")
+    ingested = read_table(spark, tables, "game_intake_status").where("game_id is not null")
+    added = registered.select(F.col("registered_game_id").alias("game_id"), F.lit("REGISTERED").alias("source")).union(
+        ingested.select("game_id", F.lit("INGESTED"))
+    )
+    listings = read_table(spark, tables, "listing").groupBy("game_id").agg(F.count("*").alias("listings"))
+    return (
+        read_table(spark, tables, "game")
+        .join(added, "game_id", "left")
+        .join(listings, "game_id", "left")
+        .join(read_table(spark, tables, "classify_tier").select("game_id", "tier"), "game_id", "left")
+        .select(
+            "game_id",
+            F.coalesce("source", F.lit("STORED")).alias("source"),
+            "title",
+            "base_price_usd",
+            "metacritic_score",
+            "is_free_to_play",
+            "on_subscription_day1",
+            F.coalesce("listings", F.lit(0)).alias("listings"),
+            "tier",
+        )
+    )
+
+
 def update_games_by_title(
     spark: SparkSession, root: str, title: str | None, values: dict[str, object], out: str | None = None
 ) -> DataFrame:
@@ -230,25 +314,46 @@ def append_rows(spark: SparkSession, root: str | None, table: str, batch: DataFr
 
     ``root=None`` (or a root without the table) creates the table.  The rows
     of ``batch`` are evaluated once, so what was checked is what is written.
+    New subscription listings also mark their games.  A batch that a named store
+    took in before is not added again.
     """
     checkpoint_root(spark)
     batch = batch.checkpoint()
     content = batch.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(*))"), F.expr("sum(crc32(to_json(struct(*))))")).first()
-    current = out and store.current_version(spark, out)
-    if current:
-        base = store.manifest(spark, out, current)
-    else:
-        base = {} if root is None else {t: p for t, p in _base_tables(root).items() if _exists(spark, p[0])}
-    state = current or state_of(spark, *(path for paths in base.values() for path in paths))
-    version = version_name("append_rows", root, state, table, batch.columns, tuple(content))
+
+    def version_after(state: object) -> str:
+        return version_name("append_rows", root, state, table, batch.columns, tuple(content))
+
+    folders = {} if root is None else {t: p for t, p in _base_tables(root).items() if _exists(spark, p[0])}
+    stored = state_of(spark, *(path for paths in folders.values() for path in paths))
+    published = store.published_versions(spark, out) if out else []
+    if {version_after(state) for state in (stored, *published)} & {*published}:
+        return read_table(spark, store.manifest(spark, out, published[-1]), table)
+    base = store.manifest(spark, out, published[-1]) if published else folders
 
     def build():
-        stored = read_table(spark, base, table) if table in base else None
-        return {}, {table: ingest.validated_batch(table, stored, batch)}
+        added = constraints.append_rows(table, {t: read_table(spark, base, t) for t in base if t in S.CATALOG}, batch)
+        return {} if added.games is None else {"game": added.games}, {table: added.rows}
 
+    version = version_after(published[-1] if published else stored)
     return read_table(spark, _commit(spark, out or default_store(spark), version, base, build), table)
 
 
+def restore_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild a catalogue from the export in ``root``; returns how many rows of each table were taken in.
+
+    Rejected rows go to table ``restore_quarantine`` of the same version.
+    """
+    tables = _base_tables(root)
+    version = version_name("restore_catalog", state_of(spark, *(path for paths in tables.values() for path in paths)))
+
+    def build():
+        restored = constraints.restore_catalog(read_catalog(spark, root))
+        return restored.tables | {"restore_quarantine": restored.quarantine, "restore_report": restored.report}, {}
+
+    return read_table(spark, _commit(spark, out or default_store(spark), version, {}, build), "restore_report")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = store.hadoop_fs(spark, path)
     return bool(fs.exists(p))

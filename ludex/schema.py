@@ -44,6 +44,10 @@ class TableSpec:
     references: tuple[tuple[str, str, str], ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     score_range: dict[str, tuple[int, int]] = field(default_factory=dict)
+    # Columns that hold 0 or a year within YEARS.
+    years: tuple[str, ...] = ()
+    # Checked when rows are inserted, not when they are updated.
+    not_negative: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -53,6 +57,8 @@ class TableSpec:
         return self.schema[column].dataType
 
 
+YEARS = (1901, 2155)
+
 # Enum labels in their declared spelling and order.
 ESRB_RATINGS = ("E", "E10+", "T", "M", "AO", "UNRATED")
 FUNDING_SOURCES = ("SELF_FUNDED", "PUBLISHER_FUNDED", "CROWDFUNDED", "GRANT", "MIXED")
@@ -98,6 +104,7 @@ DEVELOPER = TableSpec(
     required=("developer_id", "name"),
     max_length={"name": 100, "country": 60, "parent_company": 100},
     defaults={"is_independent": True},
+    years=("founded_year",),
 )
 
 PUBLISHER = TableSpec(
@@ -113,6 +120,7 @@ PUBLISHER = TableSpec(
     required=("publisher_id", "name"),
     max_length={"name": 100, "country": 60},
     labels={"tier": PUBLISHER_TIERS},
+    years=("founded_year",),
 )
 
 GAME_ENGINE = TableSpec(
@@ -145,6 +153,7 @@ PLATFORM = TableSpec(
     required=("platform_id", "name"),
     max_length={"name": 60, "manufacturer": 60},
     labels={"platform_type": PLATFORM_TYPES},
+    years=("launch_year",),
 )
 
 GENRE = TableSpec(
@@ -232,6 +241,7 @@ LISTING = TableSpec(
     defaults={"is_exclusive": False, "subscription_included": False},
     references=(("game_id", "game", "game_id"), ("platform_id", "platform", "platform_id")),
     unique=(("game_id", "platform_id"),),
+    not_negative=("price_usd",),
 )
 
 DLC = TableSpec(

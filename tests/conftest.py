@@ -3,7 +3,9 @@ import tempfile
 
 import pytest
 
+from ludex.schema import CATALOG_TABLES
 from ludex.session import local_session
+from tests.feed_rows import add_feed_records
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,12 @@ def db_odd(spark, odd):
     from ludex.sources.catalog import read_catalog
 
     return read_catalog(spark, odd)
+
+
+@pytest.fixture
+def folder(spark, small, tmp_path):
+    """A copy of the catalogue with the first half of every feed."""
+    for table in CATALOG_TABLES:
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    add_feed_records(spark, small, tmp_path, 0)
+    return tmp_path

@@ -1,7 +1,9 @@
-"""Builders for small made-up feed records used by the validation tests."""
+"""Feed records for the tests: small made-up ones, and parts of the stored feeds."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ludex import schema as S
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -28,3 +30,11 @@ def listing_record(rows: list, record_id: int, game_id, platform_id, price=None,
     row.update(record_id=record_id, game_id=game_id, platform_id=platform_id, price_usd=price,
                changed_at=changed, received_at=changed)
     rows.append(tuple(row[f.name] for f in S.LISTING_INTAKE_SCHEMA.fields))
+
+
+def add_feed_records(spark, small, folder, half):
+    """Append one half of every stored feed to the feeds in ``folder``."""
+    for feed in S.FEEDS:
+        key = "request_id" if feed == "registration_request" else "record_id"
+        records = spark.read.parquet(f"{small}/{feed}.parquet").where(F.pmod(key, F.lit(2)) == half)
+        records.write.mode("append").parquet(str(folder / f"{feed}.parquet"))

@@ -1,31 +1,11 @@
 """Loads into one named store build on each other and take up new feed records."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import ingest
 from ludex.plans import loads
-from ludex.schema import CATALOG_TABLES
 from ludex.sources import store
-
-FEEDS = ("game_intake", "listing_intake", "registration_request")
-
-
-@pytest.fixture
-def folder(spark, small, tmp_path):
-    """A copy of the catalogue with the first half of every feed."""
-    for table in CATALOG_TABLES:
-        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
-    add_feed_records(spark, small, tmp_path, 0)
-    return tmp_path
-
-
-def add_feed_records(spark, small, folder, half):
-    for feed in FEEDS:
-        key = "request_id" if feed == "registration_request" else "record_id"
-        records = spark.read.parquet(f"{small}/{feed}.parquet").where(F.pmod(key, F.lit(2)) == half)
-        records.write.mode("append").parquet(str(folder / f"{feed}.parquet"))
-
+from tests.feed_rows import add_feed_records
 
 def test_loads_keep_each_others_rows(spark, small, folder):
     root, out = str(folder), str(folder / "store")

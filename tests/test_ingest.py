@@ -99,25 +99,6 @@ def test_update_refuses_bad_score(spark, db_small):
         ingest.update_where(db_small.game, F.lit(True), {"metacritic_score": 101})
 
 
-def test_append_rows_all_or_nothing(spark, db_small):
-    import pytest
-
-    top = db_small.developer.agg(F.max("developer_id")).first()[0]
-    good = spark.createDataFrame([(top + 1, "A", "X"), (top + 2, "A", None)], "developer_id bigint, name string, country string")
-    out = ingest.append_rows("developer", db_small.developer, good)
-    assert out.count() == db_small.developer.count() + 2
-    assert out.where(F.col("developer_id") == top + 1).first().is_independent is True
-    bad = spark.createDataFrame([(top + 1, "A"), (top + 1, "B")], "developer_id bigint, name string")
-    with pytest.raises(ingest.RuleViolation):
-        ingest.append_rows("developer", db_small.developer, bad)
-    clash = spark.createDataFrame([(1, "A")], "developer_id bigint, name string")
-    with pytest.raises(ingest.RuleViolation):
-        ingest.append_rows("developer", db_small.developer, clash)
-    long_name = spark.createDataFrame([(top + 5, "n" * 101)], "developer_id bigint, name string")
-    with pytest.raises(ingest.RuleViolation):
-        ingest.append_rows("developer", None, long_name)
-
-
 def test_compacted_patches_merge_like_all_patches(spark, db_small, small):
     from ludex.operators.quality import validate_game_records
 

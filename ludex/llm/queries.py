@@ -5,6 +5,7 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -108,17 +109,15 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forty clusters of the embeddings, with each cluster's spread and a checksum of its centre."""
     found = cluster_vectors(read(spark, sf_dir, "embeddings"))
-    centres = [(k, ",".join(map(str, centre))) for k, centre in enumerate(found.centroids)]
-    centres = spark.createDataFrame(centres, "cluster int, components string")
     assigned = cut_lineage(found.assigned)
-    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    clusters = (
-        spread.join(centres, "cluster")
-        .crossJoin(spread.agg(F.sum("cluster_inertia").alias("inertia")))
-        .withColumn("centroid_sha256", F.sha2("components", 256))
-        .drop("components")
-    )
-    return assigned.join(F.broadcast(clusters), "cluster").select(
+    spread = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    # One row for each of the forty clusters.
+    clusters = [
+        (k, spread[k], sum(spread.values()), hashlib.sha256(",".join(map(str, found.centroids[k])).encode()).hexdigest())
+        for k in sorted(spread)
+    ]
+    columns = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    return assigned.join(F.broadcast(spark.createDataFrame(clusters, columns)), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex import schema as S
-from ludex.operators import analyses, approx, hierarchy, ingest, lookups, market, monitoring, predict, quality, reports, scoring
+from ludex.operators import analyses, approx, comparables, hierarchy, history, ingest, lookups, market, monitoring, predict, quality, reports, scoring
 from ludex.operators.ids import first_by_id
 from ludex.sources.catalog import Catalog, read_catalog, scan_feed, stored_version, table_path
 
@@ -308,6 +308,21 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     return ingest.assign_ids(_feed(spark, root, "game_intake"), db.game)
 
 
+def comparable_games(spark: SparkSession, root: str) -> DataFrame:
+    """For every game, the ten games of a shared genre with the closest development budget."""
+    return comparables.comparable_games(_db(spark, root))
+
+
+def listing_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per game and month, how far its latest storefront prices are from its base price."""
+    return history.listing_price_drift(_db(spark, root), _feed(spark, root, "listing_intake"))
+
+
+def game_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, how long it keeps getting releases after launch, and its longest quiet time."""
+    return history.game_lifecycle(_db(spark, root))
+
+
 def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Valid storefront prices per game and platform: count, first, last, min, max."""
     db = _db(spark, root)

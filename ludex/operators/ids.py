@@ -12,21 +12,32 @@ order, never on how the data was split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence_ids(df: DataFrame, order: list[str], id_col: str, start_after: int, partitions: int | None = None) -> DataFrame:
-    """Number ``df`` rows ``start_after + 1, +2, ...`` in ``order`` (which must be unique)."""
+def sequence_ids(
+    df: DataFrame,
+    order: list[str],
+    id_col: str,
+    start_after: int,
+    partitions: int | None = None,
+    counted: Column | None = None,
+) -> DataFrame:
+    """Number ``df`` rows ``start_after + 1, +2, ...`` in ``order`` (which must be unique).
+
+    With ``counted``, a row for which it is false gets the number of the counted row before it.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialise the range partitioning once, so sizes and local numbers
     # see the same partitions (and lineage is cut for recovery).
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    step = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
+    sizes = ranged.groupBy("_part").agg(F.sum(step).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    local = F.sum(step).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return (
         ranged.withColumn("_local", local)
         .join(F.broadcast(offsets), "_part", "inner")

@@ -296,17 +296,21 @@ def ingest_listing_intake(db: Catalog, feed: DataFrame) -> ListingIntake:
     )
 
 
-def listing_price_history(db: Catalog, feed: DataFrame) -> DataFrame:
-    """Per (game, platform): valid non-negative feed prices, first/last by event time, min/max."""
+def price_records(db: Catalog, feed: DataFrame) -> DataFrame:
+    """Storefront records of known games and platforms with a valid ``price`` that is not negative."""
     recs = listing_reference_flags(conform_listing_records(distinct_records(feed)), db)
-    ok = (
+    return recs.where(
         (F.size("required_violations") == 0)
         & (F.size("reference_violations") == 0)
         & F.col("price").isNotNull()
         & ~F.col("negative_price")
     )
+
+
+def listing_price_history(db: Catalog, feed: DataFrame) -> DataFrame:
+    """Per (game, platform): valid non-negative feed prices, first/last by event time, min/max."""
     order = F.struct("changed_at", "record_id")
-    return recs.where(ok).groupBy("game_id", "platform_id").agg(
+    return price_records(db, feed).groupBy("game_id", "platform_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min_by("price", order).alias("first_price"),
         F.max_by("price", order).alias("last_price"),

@@ -334,3 +334,24 @@ CHECK_SCORE_RANGE = """
 SELECT DISTINCT record_id, metacritic_score, 'Metacritic score must be between 0 and 100' AS message
 FROM game_intake WHERE metacritic_score IS NOT NULL AND (metacritic_score < 0 OR metacritic_score > 100)
 """
+
+GAME_LIFECYCLE = """
+with days as (
+    select game_id, release_date as day from game
+    union select game_id, platform_release_date from listing
+    union select game_id, release_date from dlc
+),
+gaps as (
+    select game_id, day, day - lag(day) over (partition by game_id order by day) as gap from days where day is not null
+)
+select
+    g.game_id,
+    (select count(distinct platform_id) from listing l where l.game_id = g.game_id) as platforms,
+    (select count(*) from dlc d where d.game_id = g.game_id) as addons,
+    min(day) as first_release,
+    max(day) as last_release,
+    cast(max(day) - min(day) as integer) as active_days,
+    cast(max(gap) as integer) as longest_gap_days
+from game g left join gaps using (game_id)
+group by g.game_id
+"""

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 import ludex
 from ludex import schema as S
 from ludex.functions.exact import register_sql_functions
-from ludex.operators import constraints, ingest, reports, scoring
+from ludex.operators import constraints, history, ingest, reports, scoring
 from ludex.operators.ids import first_by_id
 from ludex.operators.quality import existing_keys
 from ludex.session import checkpoint_root
@@ -203,6 +203,20 @@ def merge_game_patches(spark: SparkSession, root: str, out: str | None = None) -
     return read_table(spark, tables, "game")
 
 
+def game_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every version of each game under the change feed's patches as table ``game_history``, and return it.
+
+    The history starts from the games in ``root``, to which no patch was applied yet.
+    """
+    out = out or os.path.join(default_store(spark), "history")
+    version = version_name("game_history", state_of(spark, *_paths(root)))
+
+    def build():
+        return {"game_history": history.game_history(read_catalog(spark, root), scan_feed(spark, root, "game_intake"))}, {}
+
+    return read_table(spark, _commit(spark, out, version, {}, build), "game_history")
+
+
 def ingest_listing_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append accepted storefront listings and flag subscription games; returns the status."""
 

@@ -38,6 +38,7 @@ CASES = {
     "tier_mix_by_genre": (jobs.tier_mix_by_genre, R.TIER_MIX_BY_GENRE),
     "top_games_per_genre": (jobs.top_games_per_genre, R.TOP_GAMES_PER_GENRE),
     "propagate_subscription": (jobs.propagate_subscription, R.PROPAGATE_SUBSCRIPTION),
+    "game_lifecycle": (jobs.game_lifecycle, R.GAME_LIFECYCLE),
     "check_score_range": (jobs.check_score_range, R.CHECK_SCORE_RANGE),
 }
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, fields
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,8 +45,9 @@ _VERIFIED: set[tuple] = set()
 
 def stored_version(spark: SparkSession, path: str) -> tuple:
     """Time of the last change, bytes and number of files of a stored table; differs once it is rewritten."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # Naming the class directly saves asking the JVM for each part of its name, which takes longer than the rest.
+    location = JavaClass("org.apache.hadoop.fs.Path", spark.sparkContext._gateway._gateway_client)(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     content = files.getContentSummary(location)
     return files.getFileStatus(location).getModificationTime(), content.getLength(), content.getFileCount()
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "key", "endpoint")
 BASE_KINDS = KINDS[:3]
-#: Characters on either side of an access identifier in which its other parts are sought.
+#: Bytes on either side of an access identifier in which its other parts are sought.
 SCOPE = 400
 
 # The first pattern runs over text in lower case, which leaves positions as they are.
@@ -78,7 +78,9 @@ def link_parts(text: bytes, spans: list[tuple[int, int, int]]) -> list[Span]:
     linked = [(start, kind, end, start if kind == 1 else nearest(start, end)) for start, kind, end in spans]
     keys = [(m.start(), 3, m.end(), nearest(m.start(), m.end())) for m in _KEY.finditer(text) if is_free(*m.span())]
     linked += [key for key in keys if key[3] >= 0]
-    complete = {owner for _, kind, _, owner in linked if kind != 1}
+    # An assignment of the identifier itself is no second part.
+    end_of = dict(access)
+    complete = {owner for start, _, end, owner in linked if owner >= 0 and (end <= owner or start >= end_of[owner])}
     points = [(m.start(), 4, m.end(), nearest(m.start(), m.end())) for m in _ENDPOINT.finditer(text) if is_free(*m.span())]
     return linked + [point for point in points if point[3] in complete and point[3] >= 0]
 

@@ -38,15 +38,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node``, ``component``.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges, _ = settle(edges)
+    edges = cut_lineage(edges)
     state = _checksum(edges)
     while True:
+        edges = edges.coalesce(1 + state[0] // ROWS_IN_TASK)
         both = edges.selectExpr("inline(array(struct(u, v), struct(v as u, u as v)))")
         low = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").selectExpr("inline(array(struct(v as u, m as v), struct(u, m as v)))")
-        edges, _ = settle(small.where("u <> v").distinct())
+        edges = cut_lineage(small.where("u <> v").distinct())
         before, state = state, _checksum(edges)
         if state == before:
             break

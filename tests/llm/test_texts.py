@@ -168,7 +168,7 @@ def test_an_assigned_identifier_is_not_its_own_partner(spark):
     # The identifier, the key and the addresses are made up for the test.
     access, address = f"token=AKIA{'Z' * 16}", "https://db.example.net/x"
     texts = [(1, f"{access} see {address}"), (2, f"{access} {'k9' * 20} see {address}")]
-    found = find_secrets(spark.createDataFrame(texts, "doc_id long, text string, kind string")).collect()
+    found = find_secrets(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     kinds = {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in found}
     assert kinds == {1: ["assign", "access"], 2: ["assign", "access", "key", "endpoint"]}
 

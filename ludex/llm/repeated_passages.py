@@ -1,10 +1,13 @@
 """Removing long passages that occur more than once in a corpus.
 
 A byte goes if a string of 400 bytes that covers it also starts somewhere else.
-A full suffix array would need a row per byte.  A difference cover needs fewer:
-it samples positions of every text so that any two places have a common
-distance, below the cover's period, at which both are sampled.  Equal strings
-therefore meet in two sampled suffixes.  These are named by hashes of the part
+A full suffix array would need a row per byte, most of them for strings that
+occur once.  So every string first chooses the window inside it with the
+smallest hash; equal strings choose equal windows, and neighbouring strings
+mostly the same one.  Only strings whose window was chosen at several places can repeat.
+
+Around these a difference cover samples positions of every text so that any two places have a common
+distance, below the cover's period, at which both are sampled.  Equal strings therefore meet in two sampled suffixes.  These are named by hashes of the part
 that all strings through them share and of all that such strings can reach, and
 sorted by their names.  Neighbours in that order tell which strings are surely
 repeated, and which surely not; only the starts in between, at the edges of
@@ -32,22 +35,56 @@ COVER = (0, 1, 3, 9, 27, 49, 56, 61, 77, 81)
 BACK = PERIOD - 1
 #: Bytes from a sampled position on that all those strings hold.
 CORE = LENGTH - BACK
+#: Bytes of the window that a string chooses: longer ones repeat less often by chance, but change more often.
+WINDOW = 200
 
 SURE, OPEN = 1, 2
 
 
-def sampled_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, position, core name and whole name of every sampled suffix that a string of full length can meet."""
-    covered = np.zeros(PERIOD, dtype=bool)
-    covered[list(COVER)] = True
+def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    blocks = np.concatenate((values, np.full(-len(values) % width, values.max(initial=0)))).reshape(-1, width)
+    # Any run of this width is the end of one block and the beginning of the next.
+    to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    from_begin = np.minimum.accumulate(blocks, axis=1).ravel()
+    count = len(values) - width + 1
+    return np.minimum(to_end[:count], from_begin[width - 1 : width - 1 + count])
+
+
+def chosen_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The window that every string of full length chooses, once for neighbours that choose alike.
+
+    Gives row, first and last start, the window's hash, and at how many places
+    these strings found it.  Equal strings that start at different places find it at different places.
+    """
     sizes = np.diff(offsets)
-    counts = np.where(sizes >= LENGTH, sizes - CORE + 1, 0)
+    counts = np.maximum(sizes - LENGTH + 1, 0)
     row = np.repeat(np.arange(len(sizes)), counts)
+    if not len(row):
+        return row, row, row, row.astype(np.uint64), row
     place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = offsets[row] + place
+    begin = np.arange(len(data) - WINDOW + 1)
+    windows = RangeHasher(data)(begin, begin + WINDOW)
+    chosen, own = smallest_ahead(windows, LENGTH - WINDOW + 1)[at], windows[at]
+    differs = np.concatenate(([True], (row[1:] != row[:-1]) | (chosen[1:] != chosen[:-1])))
+    # The string before began with the chosen window, so this one found the same window further on.
+    moved = differs | np.concatenate(([False], own[:-1] == chosen[:-1]))
+    heads = np.flatnonzero(differs)
+    last = np.concatenate((heads[1:], [len(row)])) - 1
+    return row[heads], place[heads], place[last], chosen[heads], np.add.reduceat(moved.astype(np.int64), heads)
+
+
+def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, position, core name and whole name of the sampled suffixes among the ``wanted`` bytes."""
+    covered = np.zeros(PERIOD, dtype=bool)
+    covered[list(COVER)] = True
+    at = np.flatnonzero(wanted)
+    row = np.searchsorted(offsets, at, side="right") - 1
+    place = at - offsets[row]
     chosen = covered[place % PERIOD]
-    row, place = row[chosen], place[chosen]
+    row, place, at = row[chosen], place[chosen], at[chosen]
     hasher = RangeHasher(data)
-    at = offsets[row] + place
     before = np.minimum(place, BACK)
     whole = hasher(at - before, np.minimum(at + LENGTH, offsets[row + 1]))
     # Windows cut short by the start of a text are alike only if cut at the same distance.
@@ -102,26 +139,49 @@ def starts_through(marks: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tup
     return np.maximum(at - BACK, begin), np.minimum(at, end - LENGTH)
 
 
+def listed(column: pa.Array, row: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a chunk's lists of numbers, and the chunk's row that each belongs to."""
+    lists = column.slice(row, len(offsets) - 1)
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return lists.flatten().to_numpy(zero_copy_only=False), owner
+
+
+def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chosen window: the text's key, the range of strings that chose it, its hash, and its number of places."""
+    for batch in batches:
+        for first_row, data, offsets in text_chunks(batch.column(1)):
+            row, first, last, window, times = chosen_windows(data, offsets)
+            columns = [pa.array(column) for column in (first << 32 | last, window.view(np.int64), times)]
+            key = batch.column(0).take(pa.array(row + first_row))
+            yield pa.RecordBatch.from_arrays([key, *columns], names=["key", "strings", "window", "times"])
+
+
+def sample_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key, position and names of the sampled suffixes through which strings that may repeat can meet."""
+    for batch in batches:
+        for first_row, data, offsets in text_chunks(batch.column(1)):
+            strings, owner = listed(batch.column(2), first_row, offsets)
+            first = offsets[owner] + (strings >> 32)
+            last = np.minimum(offsets[owner] + (strings & 0xFFFFFFFF) + BACK, offsets[owner + 1] - CORE)
+            row, place, core, whole = sampled_suffixes(data, offsets, _covered(first, last, len(data)))
+            key = batch.column(0).take(pa.array(row + first_row))
+            names = [pa.array(name.view(np.int64)) for name in (core, whole)]
+            yield pa.RecordBatch.from_arrays([key, pa.array(place), *names], names=["key", "place", "core", "whole"])
+
+
 def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, start and hash of every string that its text's marks leave open."""
+    """Key, start and 128-bit name of every string that its text's marks leave open."""
     for batch in batches:
         for row, data, offsets in text_chunks(batch.column(1)):
-            lists = batch.column(2).slice(row, len(offsets) - 1)
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            marks = lists.flatten().to_numpy(zero_copy_only=False)
+            marks, owner = listed(batch.column(3), row, offsets)
             wanted = (marks & OPEN) > 0
             marks, owner = marks[wanted], owner[wanted]
             first, last = starts_through(marks, offsets[owner], offsets[owner + 1])
             at = np.flatnonzero(_covered(first, last, len(data)))
             owner = np.searchsorted(offsets, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(owner + row)),
-                    pa.array(at - offsets[owner]),
-                    pa.array(RangeHasher(data)(at, at + LENGTH).view(np.int64)),
-                ],
-                names=["key", "start", "string"],
-            )
+            names = [pa.array(RangeHasher(data, family)(at, at + LENGTH).view(np.int64)) for family in (0, 1)]
+            key = batch.column(0).take(pa.array(owner + row))
+            yield pa.RecordBatch.from_arrays([key, pa.array(at - offsets[owner]), *names], names=["key", "start", "name", "name2"])
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,64 +207,82 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     the input.  So every copy of a repeated passage goes, the first included.
 
     Takes ``doc_id`` and ``text`` and ignores other columns.  Null and short
-    texts lose nothing.  Rows that repeat both id and text are copies of each
-    other and are all returned.
+    texts lose nothing.  Every row is returned, also those that repeat an id or
+    have none.  Equal texts are searched once, however many rows hold them.  A
+    text is searched whole in one task, whose memory grows with the longest one.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept_sha256``, and with ``keep_text`` the remaining bytes
     as ``kept``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.xxhash64("doc_id", text).alias("key"), F.col("doc_id").cast("long"), text.alias("text"))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
-                row, place, core, whole = sampled_suffixes(data, offsets)
-                key = batch.column(0).take(pa.array(row + first))
-                names = [pa.array(name.view(np.int64)) for name in (core, whole)]
-                yield pa.RecordBatch.from_arrays([key, pa.array(place), *names], names=["key", "place", "core", "whole"])
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("key"))
+    texts = (
+        docs.where(F.octet_length("text") >= LENGTH)
+        .groupBy("key")
+        .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    )
 
+    windows = texts.select("key", "text").mapInArrow(name_windows, "key binary, strings long, window long, times long")
+    common = windows.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window")
+    strings = windows.join(common, "window").groupBy("key").agg(F.collect_list("strings").alias("strings"))
+    suffixes = (
+        texts.join(strings, "key")
+        .select("key", "text", "strings")
+        .mapInArrow(sample_suffixes, "key binary, place long, core long, whole long")
+    )
     # Ranges over all columns also split a name that very many suffixes share.
     order = ["core", "whole", "key", "place"]
-    suffixes = docs.select("key", "text").mapInArrow(sample, "key long, place long, core long, whole long")
     marks = (
-        suffixes.repartitionByRange(*order)
+        suffixes.select("key", "place", "core", "whole")
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(compare_neighbours, "key long, mark long")
+        .mapInArrow(compare_neighbours, "key binary, mark long")
         .groupBy("key")
         .agg(F.collect_list("mark").alias("marks"))
     )
     marks = cut_lineage(marks)
 
-    # Rows that share a key are compared twice, which is right: all they hold is repeated.
-    some_open = F.exists("marks", lambda mark: mark.bitwiseAND(OPEN) > 0)
-    strings = (
-        docs.join(marks.where(some_open), "key")
-        # The same columns as in the last join, so that both share one shuffle of the texts.
-        .select("key", "text", "marks", "doc_id")
-        .mapInArrow(open_strings, "key long, start long, string long")
+    marked = texts.join(marks, "key", "left").where("copies > 1 or marks is not null")
+    # The same columns as in the last join, so that both share one shuffle of the texts.
+    opened = marked.select("key", "text", "copies", "marks").mapInArrow(
+        open_strings, "key binary, start long, name long, name2 long"
     )
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    starts = strings.join(again, "string").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    again = opened.groupBy("name", "name2").agg(F.count("*").alias("n")).where("n > 1").select("name", "name2")
+    starts = opened.join(again, ["name", "name2"]).groupBy("key").agg(F.collect_list("start").alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, dtype=np.int64)
         for batch in batches:
             out = []
-            for text, *found in zip(*batch.columns[1:]):
+            for text, copies, *found in zip(*batch.columns[1:]):
                 raw = text.as_py().encode()
                 marks, starts = (f.values.to_numpy(zero_copy_only=False) if f.is_valid else none for f in found)
+                if copies.as_py() > 1:
+                    starts = np.arange(len(raw) - LENGTH + 1)
                 low, high = repeated_runs(len(raw), marks, starts)
                 edges = [0, *np.column_stack([low, high]).ravel().tolist(), len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((len(raw), len(raw) - len(kept), len(low), hashlib.sha256(kept).hexdigest(), kept))
+                out.append((len(raw) - len(kept), len(low), hashlib.sha256(kept).hexdigest(), kept))
             if out:
                 columns = [batch.column(0), *(pa.array(column) for column in zip(*out))]
                 yield pa.RecordBatch.from_arrays(columns[: len(names)], names=names)
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    schema += ", kept binary" if keep_text else ""
+    schema = "key binary, n_removed long, n_spans long, rest_sha256 string" + (", rest binary" if keep_text else "")
     names = [field.split()[0] for field in schema.split(", ")]
-    found = marks.join(starts, "key", "left")
-    return docs.join(found, "key", "left").select("doc_id", "text", "marks", "starts").mapInArrow(remove, schema)
+    removed = marked.join(starts, "key", "left").select("key", "text", "copies", "marks", "starts").mapInArrow(remove, schema)
+    whole = F.col("text").cast("binary")
+    columns = ["doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(whole, 256).alias("sha256")]
+    kept = [F.coalesce("rest", "whole").alias("kept")] if keep_text else []
+    return (
+        docs.select(*columns, *([whole.alias("whole")] if keep_text else []))
+        .join(removed, "key", "left")
+        .select(
+            "doc_id",
+            "n_bytes",
+            F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+            F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+            F.coalesce("rest_sha256", "sha256").alias("kept_sha256"),
+            *kept,
+        )
+    )

@@ -16,7 +16,8 @@ CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Two sets of values, for hashes that are independent of each other.
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -44,11 +45,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class RangeHasher:
-    """Hashes of any byte ranges of one buffer, each in constant time, equal for equal bytes."""
+    """Hashes of any byte ranges of one buffer, each in constant time, equal for equal bytes.
 
-    def __init__(self, data: np.ndarray):
+    Hashers of ``family`` 0 and 1 make 128-bit names together.
+    """
+
+    def __init__(self, data: np.ndarray, family: int = 0):
         self._prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-        terms = _BYTE_VALUES[data]
+        terms = _BYTE_VALUES[family][data]
         terms *= _power_table(_BASE, len(data))
         np.cumsum(terms, out=self._prefix[1:])
 

@@ -213,6 +213,20 @@ def test_repeated_strings_match_brute_force(spark, docs, rows):
         assert (r["n_removed"], r["kept_sha256"]) == (gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_many_equal_rows_lose_all_their_text(spark):
+    text = prose(11, 200)
+    part = prose(12, 30) + text[:500] + prose(13, 30)
+    made_up = [(7, text)] * 1500 + [(None, text), (8, part), (9, prose(14, 300))]
+    result = remove_repeats(spark.createDataFrame(made_up, "doc_id long, text string"), keep_text=True)
+    found = result.groupBy("doc_id", "n_bytes", "n_removed", "n_spans", "kept").count().collect()
+    assert {(r["doc_id"], r["n_removed"], r["n_spans"], bytes(r["kept"]).decode(), r["count"]) for r in found} == {
+        (7, len(text), 1, "", 1500),
+        (None, len(text), 1, "", 1),
+        (8, 500, 1, part.replace(text[:500], ""), 1),
+        (9, 0, 0, prose(14, 300), 1),
+    }
+
+
 def test_quality_on_held_out_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     labels = spark.read.parquet(f"{medium}/labels.parquet")

@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from ludex.session import checkpoint_root
 
 ROWS_IN_TASK = 50_000
+#: Whether Spark deletes the shuffle files of a query as soon as it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder, so that a lost executor costs no recomputation."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` to the shared checkpoint folder, so that a lost executor costs no recomputation.
+
+    The shuffles that led to it are of no more use, and their files go at once.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        # A query takes this setting over when it is defined, so it is defined anew.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
 
 
 def settle(df: DataFrame) -> tuple[DataFrame, int]:

@@ -170,7 +170,7 @@ def sample_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, start and 128-bit name of every string that its text's marks leave open."""
+    """Key, start and 96-bit name of every string that its text's marks leave open."""
     for batch in batches:
         for row, data, offsets in text_chunks(batch.column(1)):
             marks, owner = listed(batch.column(3), row, offsets)
@@ -179,9 +179,10 @@ def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, last = starts_through(marks, offsets[owner], offsets[owner + 1])
             at = np.flatnonzero(_covered(first, last, len(data)))
             owner = np.searchsorted(offsets, at, side="right") - 1
-            names = [pa.array(RangeHasher(data, family)(at, at + LENGTH).view(np.int64)) for family in (0, 1)]
+            name, more = (RangeHasher(data, family)(at, at + LENGTH) for family in (0, 1))
+            names = [pa.array(name.view(np.int64)), pa.array((more >> np.uint64(32)).astype(np.uint32).view(np.int32))]
             key = batch.column(0).take(pa.array(owner + row))
-            yield pa.RecordBatch.from_arrays([key, pa.array(at - offsets[owner]), *names], names=["key", "start", "name", "name2"])
+            yield pa.RecordBatch.from_arrays([key, pa.array(at - offsets[owner]), *names], names=["key", "start", "name", "more"])
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +217,9 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     as ``kept``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("key"))
+    # A key that cannot be null adds no filters to joins, which would keep them from sharing one shuffle of the texts.
+    key = F.coalesce(F.unhex(F.md5(text.cast("binary"))), F.lit(b""))
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), key.alias("key"))
     texts = (
         docs.where(F.octet_length("text") >= LENGTH)
         .groupBy("key")
@@ -246,10 +249,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     marked = texts.join(marks, "key", "left").where("copies > 1 or marks is not null")
     # The same columns as in the last join, so that both share one shuffle of the texts.
     opened = marked.select("key", "text", "copies", "marks").mapInArrow(
-        open_strings, "key binary, start long, name long, name2 long"
+        open_strings, "key binary, start long, name long, more int"
     )
-    again = opened.groupBy("name", "name2").agg(F.count("*").alias("n")).where("n > 1").select("name", "name2")
-    starts = opened.join(again, ["name", "name2"]).groupBy("key").agg(F.collect_list("start").alias("starts"))
+    again = opened.groupBy("name", "more").agg(F.count("*").alias("n")).where("n > 1").select("name", "more")
+    starts = opened.join(again, ["name", "more"]).groupBy("key").agg(F.collect_list("start").alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, dtype=np.int64)

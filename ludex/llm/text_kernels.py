@@ -47,7 +47,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 class RangeHasher:
     """Hashes of any byte ranges of one buffer, each in constant time, equal for equal bytes.
 
-    Hashers of ``family`` 0 and 1 make 128-bit names together.
+    Hashers of ``family`` 0 and 1 make names of up to 128 bits together.
     """
 
     def __init__(self, data: np.ndarray, family: int = 0):

@@ -18,19 +18,54 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+#: Where hidden parts of a page begin, and what ends each of them.
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.I)
+_ENDS = {"!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head")
+}
 _BREAK = re.compile(
     r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre|hr)\b[^>]*>", re.I
 )
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title\s*>", re.I)
+_FOLDED = re.compile(r"\r\n[ \t]+")
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
 
 
+def without_hidden(page: str) -> str:
+    """The page with a blank for every comment, script and the like; parts that never end are no such parts."""
+    kept, at, begin, endless = [], 0, _HIDDEN.search(page), set()
+    while begin:
+        name, follow = (begin[1] or begin[2]).lower(), begin.end()
+        # What has no end from here on has none later either, so no part of a page is searched twice.
+        end = None if name in endless else _ENDS[name].search(page, follow)
+        if end:
+            kept.append(page[at : begin.start()])
+            at = follow = end.end()
+        else:
+            endless.add(name)
+        begin = _HIDDEN.search(page, follow)
+    return " ".join([*kept, page[at:]])
+
+
+def replace_tags(tag: re.Pattern, by: str, page: str) -> str:
+    """Replace tags in time that grows with the page, also if the last ones are never closed."""
+    end = page.rfind(">") + 1
+    return tag.sub(by, page[:end]) + page[end:]
+
+
+def title_of(page: str) -> str:
+    """The page's title on one line, empty if it has none."""
+    begin = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = begin and _TITLE_END.search(page, begin.end())
+    return " ".join(html.unescape(page[begin.end() : end.start()]).split()) if end else ""
+
+
 def visible_text(page: str) -> str:
     """Text that a reader sees, one line per block element."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    text = replace_tags(_TAG, "", replace_tags(_BREAK, "\n", without_hidden(page)))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -50,7 +85,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has ``record_id``, ``target_uri``, ``date`` and ``http``: the
     status line and headers, an empty line, and the page.  Other columns are
     ignored.  A response without an empty line has headers only; null fields
-    count as empty, and the derived records are still written.
+    count as empty, and the derived records are still written.  The metadata
+    record repeats the response's headers and its page's digest, so that they
+    outlive the page in an archive file.
 
     Returns ``record_type``, ``record_id``, ``refers_to`` (the response's id),
     ``target_uri``, ``date``, ``content_type``, ``source_headers`` (as
@@ -64,11 +101,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
             for source, uri, date, http in batch.fillna("").itertuples(index=False):
                 headers, _, page = http.partition("\r\n\r\n")
                 source_digest = digest(page.encode())
-                title = _TITLE.search(page)
+                status, *fields = _FOLDED.sub(" ", headers).split("\r\n")
                 facts = [
-                    ("status", headers.partition("\r\n")[0]),
-                    ("title", _BLANKS.sub(" ", html.unescape(title[1]).replace("\n", " ")).strip() if title else ""),
+                    ("status", status),
+                    ("title", title_of(page)),
                     ("page-bytes", str(len(page.encode()))),
+                    ("page-digest", source_digest),
+                    *(("http-header", field) for field in fields),
                 ]
                 metadata = "".join(f"{name}: {value}\r\n" for name, value in facts)
                 for kind, content, block in (

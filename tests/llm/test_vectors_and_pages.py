@@ -1,10 +1,12 @@
 """Vector search against all pairs, and records derived from made-up responses."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from ludex.llm.nearest_vectors import nearest_vectors
-from ludex.llm.web_archive import as_warc, derive_records, digest
+from ludex.llm.web_archive import as_warc, derive_records, digest, title_of, visible_text
 
 
 def test_most_true_neighbours_are_found(spark):
@@ -35,4 +37,21 @@ def test_derived_records_refer_to_their_response(spark):
     assert text["block"] == "Hello big\nworld" and text["source_headers"] == "HTTP/1.1 200 OK\r\nX: y"
     assert text["source_digest"] == digest(page.encode()) and text["content_length"] == len(text["block"])
     assert "title: A & B" in found["<urn:1>", "metadata"]["block"] and len(found) == 4
+    assert f"page-digest: {digest(page.encode())}\r\nhttp-header: X: y\r\n" in found["<urn:1>", "metadata"]["block"]
+    assert derive_records(records.limit(0).selectExpr("record_id", "target_uri", "date", "block as http")).count() == 0
     assert as_warc(records).where(F.col("record").startswith("WARC/1.1\r\nWARC-Type: ")).count() == 4
+
+
+def test_broken_pages_take_linear_time():
+    """Made-up pages of a megabyte whose tags are never closed."""
+    for part in ("<script ", "<!-- ", "<p ", "<title>", "<b", "</head ", "<style></script>"):
+        begin = time.process_time()
+        page = part * (1_000_000 // len(part))
+        visible_text(page), title_of(page)
+        assert time.process_time() - begin < 1, part
+
+
+def test_hidden_parts_end_where_their_own_tag_closes():
+    page = "a<script>if (x</b>) {}</SCRIPT >b<!-- <p> -->c<style>d<p>e<br/>f &lt;g&gt; <i title='x'>h</i> < i"
+    assert visible_text(page) == "a b cd\ne\nf <g> h < i"
+    assert title_of("<title>never <p>closed") == title_of("") == "" and title_of("<TITLE x>A\n &amp; B</title>") == "A & B"

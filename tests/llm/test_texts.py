@@ -197,6 +197,22 @@ def test_shared_passages_count_for_every_item(spark):
         }
 
 
+def test_long_document_full_of_leaks_needs_little_memory(spark):
+    item = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, " ".join([item] * 500))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in leaked_passages(docs, benchmark).collect()] == [(1, 7, 0, 1.0)]
+
+
+def test_seeds_in_several_passes_find_the_same(spark, monkeypatch):
+    item = prose(81, 60)
+    docs = spark.createDataFrame([(1, f"{prose(82, 30)} {item}"), (2, prose(83, 50))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    at_once = leaked_passages(docs, benchmark).collect()
+    monkeypatch.setattr("ludex.llm.decontamination.BROADCAST_SEEDS", 60)
+    assert leaked_passages(docs, benchmark).collect() == at_once != []
+
+
 def test_repeated_strings_match_brute_force(spark, docs, rows):
     shared = prose(8, 120)
     more = [(100, prose(9, 60) + shared + "x"), (101, shared + prose(10, 60)), (102, "z" * 401), (103, "z" * 400 + "y")]

@@ -23,8 +23,9 @@ import hashlib
 import os
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ludex
@@ -32,7 +33,6 @@ from ludex import schema as S
 from ludex.functions.exact import register_sql_functions
 from ludex.operators import constraints, history, ingest, reports, scoring
 from ludex.operators.ids import first_by_id
-from ludex.operators.quality import existing_keys
 from ludex.session import checkpoint_root
 from ludex.sources import store
 from ludex.sources.catalog import Catalog, read_catalog, scan_feed, stored_version, table_path
@@ -375,45 +375,67 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # ---------------------------------------------------------------- catalogue audit and views
 
+def _count_flagged(rows: DataFrame, key: list[str], found: DataFrame | Column) -> DataFrame:
+    """Rows of ``rows`` that are flagged as ``_bad`` already, or whose ``key`` is; one row per key is shuffled.
+
+    ``found`` tells bad keys: a condition on a key and its number of rows ``_n``,
+    or the table of known keys, of which a key without NULLs must be one.
+    """
+    groups = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.count_if("_bad").alias("_flagged"))
+    if isinstance(found, DataFrame):
+        groups = groups.join(found.withColumn("_known", F.lit(True)), key, "left")
+        found = F.col("_known").isNull() & F.col(key[0]).isNotNull()
+    return groups.agg(F.coalesce(F.sum(F.when(found, F.col("_n")).otherwise(F.col("_flagged"))), F.lit(0)).alias("_rows"))
+
+
+def key_violations(df: DataFrame, keys: list[list[str]]) -> DataFrame:
+    """One value: rows with a NULL in one of ``keys``, or with a key that another row has too."""
+
+    def bad(key: list[str]) -> Column:
+        return reduce(Column.__or__, [F.col(c).isNull() for c in key], F.coalesce(F.col("_n"), F.lit(1)) > 1)
+
+    rows = df.select(*dict.fromkeys(c for key in keys for c in key), F.lit(False).alias("_bad"))
+    for i, key in enumerate(keys[:-1]):
+        repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        later = dict.fromkeys(c for k in keys[i + 1 :] for c in k)
+        rows = rows.join(repeated, key, "left").select(*later, (F.col("_bad") | bad(key)).alias("_bad"))
+    return _count_flagged(rows, keys[-1], bad(keys[-1])).withColumnRenamed("_rows", "key_violations")
+
+
+def reference_violations(df: DataFrame, references: list[tuple[str, DataFrame]]) -> DataFrame:
+    """One value: rows with a reference that is in none of the known keys (a table of one column of the same name)."""
+    columns = [column for column, _ in references]
+    rows = df.select(*columns, F.lit(False).alias("_bad"))
+    for i, (column, known) in enumerate(references[:-1]):
+        missing = F.col(column).isNotNull() & F.col("_known").isNull()
+        rows = rows.join(known.withColumn("_known", F.lit(True)), column, "left").select(
+            *columns[i + 1 :], (F.col("_bad") | missing).alias("_bad")
+        )
+    return _count_flagged(rows, [columns[-1]], references[-1][1]).withColumnRenamed("_rows", "reference_violations")
+
+
 def audit_table(db: Catalog, table: str) -> DataFrame:
-    """One row: row count and key, reference and rule violation counts of a stored table."""
+    """One row: row count and key, reference and rule violation counts of a stored table.
+
+    Rules need no other row, so texts and labels are never shuffled, only keys are.
+    """
     spec = S.CATALOG[table]
     df = db.table(table)
-    keys = [list(spec.key)] + [list(u) for u in spec.unique]
-    flagged = df
-    key_flags = []
-    for i, key in enumerate(keys):
-        dup = (
-            df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            .select(*key, F.lit(True).alias(f"_dup{i}"))
-        )
-        flagged = flagged.join(dup, key, "left")
-        null_key = F.lit(False)
-        for c in key:
-            null_key = null_key | F.col(c).isNull()
-        key_flags.append(null_key | F.col(f"_dup{i}").isNotNull())
-    ref_flags = []
-    for j, (column, parent, parent_key) in enumerate(spec.references):
-        found = existing_keys(df, [column], db.table(parent), [parent_key]).withColumn(f"_ref{j}", F.lit(True))
-        flagged = flagged.join(found, column, "left")
-        ref_flags.append(F.col(column).isNotNull() & F.col(f"_ref{j}").isNull())
-    rule_flags = [F.col(c).isNull() for c in spec.required]
-    rule_flags += [F.char_length(c) > n for c, n in spec.max_length.items()]
-    rule_flags += [F.col(c).isNotNull() & ~F.col(c).isin(*labels) for c, labels in spec.labels.items()]
-    rule_flags += [F.col(c).isNotNull() & ~F.col(c).between(lo, hi) for c, (lo, hi) in spec.score_range.items()]
-
-    def any_of(flags):
-        out = F.lit(False)
-        for f in flags:
-            out = out | F.coalesce(f, F.lit(False))
-        return out
-
-    return flagged.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(any_of(key_flags), 1)).alias("key_violations"),
-        F.count(F.when(any_of(ref_flags), 1)).alias("reference_violations"),
-        F.count(F.when(any_of(rule_flags), 1)).alias("rule_violations"),
-    ).select(F.lit(table).alias("table_name"), "*")
+    rules = [F.col(c).isNull() for c in spec.required]
+    rules += [F.char_length(c) > n for c, n in spec.max_length.items()]
+    rules += [F.col(c).isNotNull() & ~F.col(c).isin(*labels) for c, labels in spec.labels.items()]
+    rules += [F.col(c).isNotNull() & ~F.col(c).between(lo, hi) for c, (lo, hi) in spec.score_range.items()]
+    broken = reduce(Column.__or__, [F.coalesce(rule, F.lit(False)) for rule in rules], F.lit(False))
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(broken).alias("rule_violations"))
+    counts = counts.crossJoin(key_violations(df, [[*key] for key in (spec.key, *spec.unique)]))
+    if spec.references:
+        known = [(c, db.table(parent).select(F.col(key).alias(c)).distinct()) for c, parent, key in spec.references]
+        counts = counts.crossJoin(reference_violations(df, known))
+    else:
+        counts = counts.withColumn("reference_violations", F.lit(0).cast("long"))
+    return counts.select(
+        F.lit(table).alias("table_name"), "row_count", "key_violations", "reference_violations", "rule_violations"
+    )
 
 
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -27,3 +27,25 @@ def test_stored_tables_are_clean(spark, db_small):
     for table in ("developer", "game", "game_genre", "listing", "dlc"):
         row = audit_table(db_small, table).first()
         assert (row.key_violations, row.reference_violations, row.rule_violations) == (0, 0, 0), table
+
+
+def test_rows_with_several_faults_count_once(spark, db_small):
+    listing = spark.createDataFrame(
+        [(1, 1, 1), (1, 2, 2), (2, 1, 1), (3, None, 1), (4, -5, -5), (5, -5, 1), (None, 3, 3), (6, 3, 4)],
+        "listing_id long, game_id long, platform_id long",
+    )
+    rows = db_small.listing.limit(0).unionByName(listing, allowMissingColumns=True)
+    row = audit_table(db_small.replace(listing=rows), "listing").first()
+    assert (row["row_count"], row["key_violations"], row["reference_violations"]) == (8, 5, 2)
+
+
+def test_texts_are_not_shuffled(spark, db_small, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audit_table(db_small, "game").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    steps = capsys.readouterr().out.split("\n\n")
+    exchanged = [step for step in steps if ") Exchange" in step.split("\n")[0]]
+    assert exchanged and not any("title" in step or "esrb_rating" in step for step in exchanged)

@@ -25,6 +25,10 @@ from ludex.operators.quality import existing_keys, label_of
 from ludex.sources.catalog import Catalog
 
 
+#: Up to this many keys are broadcast.
+BROADCAST_KEYS = 500_000
+
+
 def valid() -> Column:
     return F.size("violations") == 0
 
@@ -80,23 +84,41 @@ def _add_violation(rows: DataFrame, failed: Column, rule: str) -> DataFrame:
     return rows.withColumn("violations", F.concat("violations", more))
 
 
+def _settled(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Keys computed once, and their number; few enough are sent to the rows instead of shuffling whole rows."""
+    keys = keys.checkpoint()
+    n = keys.count()
+    return (F.broadcast(keys) if n <= BROADCAST_KEYS else keys), n
+
+
 def flag_unknown(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """Add a violation to rows whose ``column`` names no row of ``parents``.
 
     Only the values without a parent, usually few, are joined back to the rows.
     """
     used = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    unknown = used.join(parents.select(F.col(key).alias(column)), column, "left_anti").withColumn("_unknown", F.lit(True))
-    joined = rows.join(unknown, column, "left")
+    unknown, n = _settled(used.join(parents.select(F.col(key).alias(column)), column, "left_anti"))
+    if n == 0:
+        return rows
+    joined = rows.join(unknown.withColumn("_unknown", F.lit(True)), column, "left")
     return _add_violation(joined, F.col("_unknown").isNotNull(), f"{S.RULE_UNKNOWN_REFERENCE}:{column}").drop("_unknown")
 
 
 def flag_repeats(rows: DataFrame, unique: tuple[str, ...], order: list[str]) -> DataFrame:
-    """Of otherwise valid rows that are equal in ``unique``, add a violation to all but the first in ``order``."""
-    # Invalid rows may lack the key; they are spread instead of meeting in one task.
-    same = Window.partitionBy(F.when(valid(), F.struct(*unique)), F.when(~valid(), F.xxhash64(*order))).orderBy(*order)
-    placed = rows.withColumn("_place", F.row_number().over(same))
-    return _add_violation(placed, valid() & (F.col("_place") > 1), f"{S.RULE_DUPLICATE_KEY}:{','.join(unique)}").drop("_place")
+    """Of otherwise valid rows that are equal in ``unique``, add a violation to all but the first in ``order``.
+
+    Only rows that share their key with another one, usually few, are put in order.
+    """
+    counts = rows.where(valid()).groupBy(*[F.col(c).alias(f"_key_{c}") for c in unique]).count()
+    repeated, n = _settled(counts.where("count > 1").drop("count"))
+    if n == 0:
+        return rows
+    same_key = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in unique], valid())
+    placed = rows.join(repeated, same_key, "left_semi").withColumn(
+        "_place", F.row_number().over(Window.partitionBy(*unique).orderBy(*order))
+    )
+    checked = _add_violation(placed, F.col("_place") > 1, f"{S.RULE_DUPLICATE_KEY}:{','.join(unique)}").drop("_place")
+    return rows.join(repeated, same_key, "left_anti").unionByName(checked)
 
 
 def without_known_parent(rows: DataFrame, key: str, parent: str) -> DataFrame:

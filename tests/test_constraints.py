@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex import schema as S
-from ludex.operators.constraints import append_rows, restore_catalog
+from ludex.operators.constraints import append_rows, check_rows, flag_repeats, flag_unknown, restore_catalog
 from ludex.operators.ingest import RuleViolation
 from ludex.plans import loads
 from ludex.sources import store
@@ -200,3 +200,17 @@ def test_restored_catalogue_is_published_once(spark, small, tmp_path):
     negative = spark.read.parquet(f"{small}/listing.parquet").where("price_usd < 0").count()
     assert db.listing.where("price_usd < 0").count() == 0
     assert store.read_current(spark, out, "restore_quarantine").where("table_name = 'listing'").count() == negative
+
+
+def test_checks_do_not_shuffle_valid_rows(spark, small, capsys):
+    db = read_catalog(spark, small)
+    rows = flag_unknown(check_rows("game", db.game), "developer_id", db.developer.where("developer_id > 5"), "developer_id")
+    rows = flag_repeats(rows, ("game_id",), S.GAME.columns)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows.where("size(violations) > 0").count() == db.game.where("developer_id <= 5").count() > 0

@@ -106,6 +106,14 @@ def test_hit_model_held_out_auc(spark, db_small):
     assert scored.where((F.col("p_hit") < 0) | (F.col("p_hit") > 1)).count() == 0
 
 
+def test_hit_model_spreads_more_games_over_more_tasks(spark, db_small, monkeypatch):
+    monkeypatch.setattr(predict, "GAMES_IN_TASK", 20)
+    games = db_small.game.count()
+    rows = predict.spread_features(db_small)
+    assert rows.rdd.getNumPartitions() >= games / 20
+    assert rows.select("game_id").distinct().count() == rows.count() == games
+
+
 def test_price_history_brute_force(spark, db_small, small):
     feed = scan_feed(spark, small, "listing_intake")
     got = {(r.game_id, r.platform_id): tuple(r)[2:] for r in ingest.listing_price_history(db_small, feed).collect()}

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from ludex.llm.decontamination import leaked_passages
 from ludex.llm.near_duplicates import near_duplicates
-from ludex.llm.packing import pack_documents, plan_packs
+from ludex.llm.packing import TokenIds, pack_documents, plan_packs
 from ludex.llm.quality_classifier import fit_quality_model, score_quality
 from ludex.llm.repeated_passages import remove_repeats
 from ludex.llm.secret_spans import find_secrets, mask_secrets, secret_report
@@ -110,6 +110,31 @@ def test_packing_holds_every_token_once(docs, rows, vocabulary):
         assert list(sequence.offset) == [0, *np.cumsum(sequence.length)[:-1]] and sequence.length.sum() <= 1024
 
 
+class CountingTokenizer:
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode(self, text, **options):
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_share_one_call_of_the_tokenizer(vocabulary):
+    library = Tokenizer.from_str(vocabulary)
+    encode = TokenIds(vocabulary)
+    encode.tokenizer = counting = CountingTokenizer(library)
+    odd = ["it's 'sound' we'll\n\n \tend  ", "\u3000\u00a0 x\u2028\n", "", "\n", "a<|endoftext|>\nb", "\u00e9\u0301 \u6f22\u5b57"]
+    for texts in ([prose(20, 3000), *odd], [*odd, prose(21, 3000)]):
+        parts = [text.encode() for text in texts]
+        data, offsets = np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([0, *map(len, parts)])
+        for text, ids in zip(texts, encode(data, offsets), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert counting.texts < 20
+
+
 def test_packs_are_nearly_full():
     sizes = collections.Counter(np.random.default_rng(0).integers(1, 1025, 20_000).tolist())
     packs = plan_packs(dict(sizes), 1024)

@@ -80,9 +80,13 @@ def propagate_subscription(games: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(records: DataFrame, checked: DataFrame) -> DataFrame:
-    """The records that broke a rule, with every field as delivered, so that they can be mended and loaded again."""
-    return records.join(checked.where(~_no_violations()).select("record_id", "violations"), "record_id")
+def rejected_records(feed: DataFrame, checked: DataFrame) -> DataFrame:
+    """The records that broke a rule, with every field as delivered, so that they can be mended and loaded again.
+
+    Copies are looked for among these records only, not in the whole feed.
+    """
+    rejected = checked.where(~_no_violations()).select("record_id", "violations")
+    return distinct_records(feed.join(rejected, "record_id"))
 
 
 # ---------------------------------------------------------------- game change feed
@@ -130,7 +134,7 @@ def ingest_game_intake(db: Catalog, feed: DataFrame) -> GameIntake:
         F.col("_new_id").alias("game_id"),
         "violations",
     )
-    quarantine = rejected_records(new_game_records(feed), checked)
+    quarantine = rejected_records(feed, checked)
     new_games = game_rows(accepted)
     return GameIntake(status, db.game.unionByName(new_games), quarantine, new_games)
 
@@ -169,6 +173,8 @@ def merge_game_patches(db: Catalog, feed: DataFrame, answers: DataFrame | None =
     """
     checked = validate_game_records(patch_records(feed), db)
     if answers is None:
+        # Games, answers and rejects all build on the checked patches.
+        checked = checked.checkpoint()
         valid = checked.where(_no_violations())
     else:
         earlier = answers.select("record_id", F.col("status").alias("_earlier"))
@@ -183,7 +189,7 @@ def merge_game_patches(db: Catalog, feed: DataFrame, answers: DataFrame | None =
         "game_id",
         "violations",
     )
-    quarantine = rejected_records(patch_records(feed), checked)
+    quarantine = rejected_records(feed, checked)
     return GameIntake(status, merged, quarantine)
 
 
@@ -286,7 +292,7 @@ def ingest_listing_intake(db: Catalog, feed: DataFrame) -> ListingIntake:
         F.col("_lid").alias("listing_id"),
         "violations",
     )
-    quarantine = rejected_records(distinct_records(feed), checked)
+    quarantine = rejected_records(feed, checked)
     return ListingIntake(
         status,
         db.listing.unionByName(new_listings),

@@ -78,7 +78,7 @@ def sorted_rules(*flags: tuple[Column, str] | Column) -> Column:
             parts.append(F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(F.array().cast("array<string>")))
         else:
             parts.append(F.coalesce(item, F.array().cast("array<string>")))
-    return F.array_sort(F.array_distinct(F.concat(*parts)))
+    return F.sort_array(F.array_distinct(F.concat(*parts)))
 
 
 # ---------------------------------------------------------------- conversions
@@ -197,7 +197,7 @@ def _enum_exprs() -> tuple[Column, Column, dict[str, Column]]:
         label = label_of(F.col(column), labels)
         bad.append(F.when(F.col(column).isNotNull() & label.isNull(), F.lit(column)))
         normalised[column] = label
-    bad_cols = F.array_sort(F.array_compact(F.array(*bad)))
+    bad_cols = F.sort_array(F.array_compact(F.array(*bad)))
     return bad_cols, sorted_rules((F.size("bad_columns") > 0, S.RULE_BAD_LABEL)), normalised
 
 
@@ -290,7 +290,7 @@ def check_references(records: DataFrame, db: Catalog) -> DataFrame:
         probe.join(found, ["column", "id"], "left")
         .where(F.col("_found").isNull())
         .groupBy("record_id")
-        .agg(F.array_sort(F.collect_set("column")).alias("_unknown"))
+        .agg(F.sort_array(F.collect_set("column")).alias("_unknown"))
     )
     return (
         records.join(unknown, "record_id", "left")

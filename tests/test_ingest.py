@@ -55,6 +55,14 @@ def test_subscription_rule_is_idempotent(spark, db_small):
     assert subs <= flagged
 
 
+def test_patches_are_checked_once_for_all_outputs(spark, db_small, small):
+    feed = scan_feed(spark, small, "game_intake")
+    assert feed.inputFiles()
+    result = ingest.merge_game_patches(db_small, feed)
+    # Answers come from the stored outcome of the check, not from the feed again.
+    assert not result.status.inputFiles()
+
+
 def test_latest_valid_patch_wins_regardless_of_arrival(spark, db_small):
     gid = db_small.game.orderBy("game_id").first().game_id
     rows = []

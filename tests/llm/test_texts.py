@@ -8,10 +8,12 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ludex.llm.components import BATCH_BYTES, cut_lineage
 from ludex.llm.decontamination import leaked_passages
 from ludex.llm.near_duplicates import near_duplicates
 from ludex.llm.packing import TokenIds, pack_documents, plan_packs
@@ -112,13 +114,14 @@ def test_packing_holds_every_token_once(docs, rows, vocabulary):
 
 class CountingTokenizer:
     def __init__(self, tokenizer):
-        self.tokenizer, self.texts = tokenizer, 0
+        self.tokenizer, self.texts, self.longest = tokenizer, 0, 0
 
     def encode(self, text, **options):
         return self.tokenizer.encode(text, **options)
 
     def encode_batch_fast(self, texts, **options):
         self.texts += len(texts)
+        self.longest = max([self.longest, *map(len, texts)])
         return self.tokenizer.encode_batch_fast(texts, **options)
 
 
@@ -135,6 +138,32 @@ def test_new_words_share_one_call_of_the_tokenizer(vocabulary):
     assert counting.texts < 20
 
 
+def test_many_new_words_take_several_calls(vocabulary):
+    library = Tokenizer.from_str(vocabulary)
+    encode = TokenIds(vocabulary)
+    encode.tokenizer = counting = CountingTokenizer(library)
+    text = " ".join(map(str, range(30_000)))
+    (ids,) = encode(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0, len(text)]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert counting.longest < len(text) / 2
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("long "), 1000).alias("text"))
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, "64m")
+    try:
+        sizes = [r["bytes"] for r in cut_lineage(texts.mapInArrow(measure, "bytes long")).collect()]
+        assert spark.conf.get(BATCH_BYTES) == "64m"
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 5_000_000
+
+
 def test_packs_are_nearly_full():
     sizes = collections.Counter(np.random.default_rng(0).integers(1, 1025, 20_000).tolist())
     packs = plan_packs(dict(sizes), 1024)
